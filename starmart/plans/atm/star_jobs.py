@@ -15,7 +15,7 @@ from starmart.plans.atm.model import TABLE_NAMES, atm_model
 from starmart.plans.star import build_dimensions, build_star
 from starmart.sources.feed import FEED_COLUMNS, read_feed_csv
 from starmart.sources.files import check_targets, join_path, write_table
-from starmart.sources.tables import read_table
+from starmart.sources.tables import read_table, scratch_root
 
 FEED_TABLE = "atm_txn"
 
@@ -244,3 +244,12 @@ def run_full_date_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_fact_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_transactions(feed_table(spark, tables_dir))
+
+
+def run_star_schema_load_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original job's join keys and kinds; five headerless CSV tables; the fact read back."""
+    return write_compat_csv(spark, feed_table(spark, tables_dir), scratch_root(spark, "star-compat"))
+
+
+def run_star_publish_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_partitioned(spark, feed_table(spark, tables_dir), scratch_root(spark, "star-published"))
