@@ -38,9 +38,12 @@ def lookup_key(
     drop_matched: bool = False,
     broadcast: bool | None = None,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    carry: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Join ``dim[key]`` onto ``df`` by the ``on`` columns (df column -> dim column).
 
+    ``carry`` brings further dimension columns along (dim column -> new name).
+
     ``drop_matched`` removes the df-side natural-key columns afterwards.
     Dimension columns are renamed to private names first, so the join is
     unambiguous even when both sides derive from the same source.
@@ -48,7 +51,13 @@ def lookup_key(
     pairs = dict(on) if isinstance(on, Mapping) else {c: c for c in on}
     out_key = key_as or key
     tmp = {d: f"__lk_{i}" for i, d in enumerate(pairs.values())}
-    right = dim.select(F.col(key).alias("__lk_key"), *[F.col(d).alias(t) for d, t in tmp.items()])
+    carry = dict(carry or {})
+    carried = {d: f"__lc_{i}" for i, d in enumerate(carry)}
+    right = dim.select(
+        F.col(key).alias("__lk_key"),
+        *[F.col(d).alias(t) for d, t in tmp.items()],
+        *[F.col(d).alias(t) for d, t in carried.items()],
+    )
     if broadcast is None:
         broadcast = fits_broadcast(dim, broadcast_max_rows)
     if broadcast:
@@ -64,6 +73,8 @@ def lookup_key(
     if out_key in df.columns:
         joined = joined.drop(out_key)
     joined = joined.withColumnRenamed("__lk_key", out_key)
+    for d, t in carried.items():
+        joined = joined.withColumnRenamed(t, carry[d])
     if drop_matched:
         joined = joined.drop(*[s for s in pairs if s != out_key])
     return joined

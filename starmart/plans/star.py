@@ -42,6 +42,7 @@ class Lookup:
     how: str = "left"
     null_safe: bool = True
     drops: tuple[str, ...] | None = None
+    carry: Mapping[str, str] = field(default_factory=dict)
 
     def dropped(self) -> tuple[str, ...]:
         cols = self.drops if self.drops is not None else tuple(self.on)
@@ -72,10 +73,13 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Fact:
-    """The fact: input rows with natural keys swapped for surrogate keys."""
+    """The fact: input rows with natural keys swapped for surrogate keys.
+
+    ``key=None`` keeps the input's own key and adds none.
+    """
 
     name: str
-    key: str
+    key: str | None
     source_columns: tuple[str, ...]
     lookups: tuple[Lookup, ...]
     columns: tuple[str, ...]
@@ -152,6 +156,7 @@ def attach_keys(
             how=lk.how,
             null_safe=lk.null_safe,
             broadcast_max_rows=broadcast_max_rows,
+            carry=lk.carry,
         )
         out = out.drop(*lk.dropped())
     return out
@@ -167,6 +172,8 @@ def build_fact(
     rows = attach_keys(source.select(*spec.source_columns), spec.lookups, dims, broadcast_max_rows)
     if spec.dedupe:
         rows = rows.distinct()
+    if spec.key is None:
+        return rows.select(*spec.columns)
     grain = [c for c in rows.columns]
     keyed = add_surrogate_key(rows, spec.key, grain, buckets=spec.key_buckets, layout="bucketed")
     return keyed.select(*spec.columns)
