@@ -15,6 +15,10 @@ rows.  Two layouts are offered:
 * ``dense``: keys 0..n-1.  Bucket sizes (``buckets`` rows) are summed into
   offsets and joined back by broadcast, a join whose small side is bounded
   by the bucket count.  Suited to dimensions.
+* ``auto``: dense keys; when a count shows at most ``single_sort_max_rows``
+  rows, they are ranked by one sort (a task whose size the count bounds)
+  instead of buckets and offsets.  The input should be cached, as it is
+  read twice.
 
 Input rows must be distinct over ``order_cols``.
 """
@@ -38,16 +42,28 @@ def add_surrogate_key(
     order_cols: list[str],
     buckets: int = 64,
     layout: str = "dense",
+    single_sort_max_rows: int = 1_000_000,
 ) -> DataFrame:
     """Append a unique, non-negative, deterministic bigint key column ``name``."""
     if not 1 <= buckets <= MAX_BUCKETS:
         raise ValueError(f"buckets must be in 1..{MAX_BUCKETS}")
-    if layout not in ("dense", "bucketed"):
-        raise ValueError("layout must be 'dense' or 'bucketed'")
-    b, r = f"__{name}_bucket", f"__{name}_rank"
-    w = Window.partitionBy(b).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    ranked = df.withColumn(b, _bucket_expr(order_cols, buckets)).withColumn(
-        r, (F.row_number().over(w) - 1).cast("long")
+    if layout not in ("dense", "bucketed", "auto"):
+        raise ValueError("layout must be 'dense', 'bucketed' or 'auto'")
+    if layout == "auto":
+        if df.limit(single_sort_max_rows + 1).count() <= single_sort_max_rows:
+            order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+            return df.withColumn(name, (F.row_number().over(order) - 1).cast("long"))
+        layout = "dense"
+    b, r, h = f"__{name}_bucket", f"__{name}_rank", f"__{name}_hash"
+    # Rank on a 64-bit hash first: the sort then settles nearly every
+    # comparison on its 8-byte prefix; the full columns break hash ties, so
+    # the order stays total and deterministic.
+    w = Window.partitionBy(b).orderBy(F.col(h), *[F.col(c).asc_nulls_first() for c in order_cols])
+    ranked = (
+        df.withColumn(h, F.xxhash64(*[F.col(c) for c in order_cols], F.lit("rank")))
+        .withColumn(b, _bucket_expr(order_cols, buckets))
+        .withColumn(r, (F.row_number().over(w) - 1).cast("long"))
+        .drop(h)
     )
     if layout == "bucketed":
         return ranked.withColumn(name, F.col(b) * F.lit(1 << RANK_BITS) + F.col(r)).drop(b, r)

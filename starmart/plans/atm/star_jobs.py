@@ -103,17 +103,23 @@ def load_star(
 ) -> DataFrame:
     """The whole batch job: CSV feed in, five star tables out.
 
-    Reads the header CSV with the fixed schema, builds the star, checks all
-    five targets before the first write, writes the dimensions and then the
-    fact last, and returns one row per table with the rows written.  Keys are
+    Checks all five targets before anything is written, reads the header CSV
+    with the fixed schema (landing it once as Parquet under the session's
+    checkpoint directory), builds the star, writes the dimensions and then
+    the fact last, and returns one row per table with the rows written.  Keys are
     deterministic, so the fact's keys agree with the written dimensions and a
     rerun after a stop (``mode='overwrite'``) replaces all five tables with
     the same content.
     """
-    feed = read_feed_csv(spark, input_path)
-    tables = build_star(feed, atm_model(preset))
     targets = {name: join_path(output_root, name) for name in TABLE_NAMES}
     check_targets(spark, list(targets.values()), mode, forbidden=[input_path])
+    # Parse the CSV once and land it as Parquet in the shared checkpoint
+    # folder: the dimensions then read only their own columns, and the
+    # parsed rows survive a lost executor without re-reading the CSV.
+    landed_path = scratch_root(spark, "feed-parsed")
+    write_table(read_feed_csv(spark, input_path), landed_path, "parquet", "error")
+    feed = spark.read.parquet(landed_path)
+    tables = build_star(feed, atm_model(preset))
     counts = []
     for name in TABLE_NAMES:  # dimensions first, the fact last
         counts.append((name, write_table(tables[name], targets[name], fmt, mode, single_file=single_file)))

@@ -128,7 +128,8 @@ def build_dimension(
     for name, fn in spec.derived.items():
         members = members.withColumn(name, fn())
     order = list(spec.order or (list(spec.members) + [p.key_as for p in spec.parents]))
-    keyed = add_surrogate_key(members, spec.key, order, buckets=spec.key_buckets, layout="dense")
+    members = members.cache()
+    keyed = add_surrogate_key(members, spec.key, order, buckets=spec.key_buckets, layout="auto")
     return keyed.select(*spec.columns)
 
 
