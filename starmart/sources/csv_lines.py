@@ -40,6 +40,25 @@ def _bad_number(v: Column, kind: Column) -> Column:
     return v.isNotNull() & (bad_int | bad_double)
 
 
+def _split_fields(line: Column) -> Column:
+    """Plain comma split for lines without quotes (nearly all), the quote-aware
+    split only for the others."""
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
+        F.split(line, SPLIT_OUTSIDE_QUOTES, -1)
+    )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer partitions.
+
+    Row-wise parsing is CPU-bound; a single unsplittable file would otherwise
+    be parsed by one task.  Inputs that already have enough partitions, as
+    any large input has, are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parse_lines(lines: DataFrame, fields: list[tuple[str, T.DataType]] | None = None) -> DataFrame:
     """Every data line with its parse outcome.
 
@@ -56,7 +75,7 @@ def parse_lines(lines: DataFrame, fields: list[tuple[str, T.DataType]] | None =
             for _, t in fields
         ]
     )
-    body = lines.where(F.col("line_no") != 1).withColumn("__l", F.regexp_replace("line", "\r$", ""))
+    body = spread(lines.where(F.col("line_no") != 1)).withColumn("__l", F.regexp_replace("line", "\r$", ""))
     body = body.where(F.col("__l") != "")
     quotes = F.length("__l") - F.length(F.regexp_replace("__l", '"', ""))
     body = body.select(
@@ -64,7 +83,7 @@ def parse_lines(lines: DataFrame, fields: list[tuple[str, T.DataType]] | None =
         "line_no",
         "line",
         ((quotes % 2) == 1).alias("__open"),
-        F.transform(F.split(F.col("__l"), SPLIT_OUTSIDE_QUOTES, -1), _unquote).alias("__v"),
+        F.transform(_split_fields(F.col("__l")), _unquote).alias("__v"),
     )
     reason = (
         F.when(F.col("__open"), "open_quote")
