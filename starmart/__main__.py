@@ -18,9 +18,11 @@ def main(argv: list[str]) -> int:
     from pyspark.sql import SparkSession
 
     from starmart.plans.atm.star_jobs import load_star
+    from starmart.session import apply_recommended
 
     spark = SparkSession.builder.appName("starmart star load").getOrCreate()
     try:
+        apply_recommended(spark, argv[0])
         for row in load_star(spark, argv[0], argv[1]).collect():
             print(f"{row.table_name}\t{row.row_count}")
     finally:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.dates import format_hour, lenient_local_time, month_number, shift_zone
 from starmart.plans.atm.model import TABLE_NAMES, atm_model
+from starmart.operators.lookup import lookup_key
 from starmart.plans.star import build_dimensions, build_star
 from starmart.sources.feed import FEED_COLUMNS, read_feed_csv
 from starmart.sources.files import check_targets, join_path, write_table
@@ -141,14 +142,13 @@ def publish_partitioned(
     multiplicities); the result lists rows per table and partition.
     """
     tables = star_tables(landed)
-    date = tables["date"].select(
-        "date_id", F.col("year").alias("__y"), month_number("month").alias("__m")
-    )
-    fact = (
-        tables["fact"]
-        .join(F.broadcast(date), "date_id", "left")
-        .withColumnRenamed("__y", "year")
-        .withColumnRenamed("__m", "month_number")
+    date = tables["date"].select("date_id", "year", month_number("month").alias("month_number"))
+    fact = lookup_key(
+        tables["fact"],
+        date,
+        ["date_id"],
+        key="date_id",
+        carry={"year": "year", "month_number": "month_number"},
     )
     to_write = {**{n: tables[n] for n in TABLE_NAMES if n != "fact"}, "fact": fact}
     targets = {n: join_path(output_root, n) for n in TABLE_NAMES}

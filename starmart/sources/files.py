@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -63,14 +62,14 @@ def write_table(
     partition_by: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
 ) -> int:
-    """Write ``df`` and return the number of rows written.
+    """Write ``df`` and return the number of rows now stored at ``path``.
 
-    The count comes from an observed metric of the write itself, so the
-    table is not read a second time.  ``single_file`` repartitions to one
-    task and is meant for small tables only.
+    The count is read back from what was written (for Parquet from file
+    metadata alone), which also confirms the write landed.  For a partitioned
+    dynamic overwrite it counts the whole table.  ``single_file``
+    repartitions to one task and is meant for small tables only.
     """
-    obs = Observation()
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    out = df
     if single_file:
         out = out.repartition(1)
     w = out.write.format(fmt).mode(mode)
@@ -86,4 +85,9 @@ def write_table(
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
-    return int(obs.get["rows"])
+    back = df.sparkSession.read.format(fmt)
+    if fmt == "csv":
+        back = back.schema(df.schema)
+        for k, v in (options or {}).items():
+            back = back.option(k, v)
+    return int(back.load(path).count())
