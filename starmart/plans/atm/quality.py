@@ -35,6 +35,10 @@ def _any_null(cols: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
+# White space as a regular expression's \s: space, tab, line feed, vertical
+# tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 RULES = [
     "null_date_part",
     "bad_month",
@@ -56,7 +60,7 @@ def rule_columns() -> dict[str, Column]:
     month_ok = month_number("month").isNotNull()
     untrimmed = reduce(
         lambda a, b: a | b,
-        [F.coalesce(F.col(c).rlike(r"^\s|\s$"), F.lit(False)) for c in TEXT_COLUMNS],
+        [F.coalesce(F.length(c) != F.length(F.trim(F.col(c), F.lit(WHITE_SPACE))), F.lit(False)) for c in TEXT_COLUMNS],
     )
     return {
         "null_date_part": _any_null(["year", "month", "day", "hour"]),

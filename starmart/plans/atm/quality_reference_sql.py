@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 _ROWS_HOUR = f"WITH r AS ({_with_hour('SELECT * FROM atm_txn')})"
 _FEED = ", ".join(FEED_COLUMNS)
-_UNTRIMMED = " OR ".join(f"coalesce(regexp_matches({c}, '^\\s|\\s$'), false)" for c in TEXT_COLUMNS)
+_UNTRIMMED = " OR ".join(
+    f"coalesce(regexp_matches({c}, '^[ \\t\\n\\x0B\\f\\r]|[ \\t\\n\\x0B\\f\\r]$'), false)" for c in TEXT_COLUMNS
+)
 
 FEED_RULE_REPORT_SQL = f"""{_ROWS_HOUR},
 w AS (SELECT
