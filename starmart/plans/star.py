@@ -114,17 +114,10 @@ def build_dimension(
     """Distinct members -> parent keys -> derived columns -> surrogate key."""
     built = built or {}
     members = source.select(*[F.col(src).alias(dst) for dst, src in spec.members.items()]).distinct()
-    for parent in spec.parents:
-        members = lookup_key(
-            members,
-            built[parent.dimension],
-            parent.on,
-            key=_dimension_key(built[parent.dimension], parent),
-            key_as=parent.key_as,
-            how=parent.how,
-            null_safe=parent.null_safe,
-            broadcast_max_rows=broadcast_max_rows,
-        )
+    # Parent lookups keep the member columns (``drops=()`` is implied below).
+    members = attach_keys(
+        members, tuple(_keeping(p) for p in spec.parents), built, broadcast_max_rows
+    )
     for name, fn in spec.derived.items():
         members = members.withColumn(name, fn())
     order = list(spec.order or (list(spec.members) + [p.key_as for p in spec.parents]))
@@ -133,9 +126,11 @@ def build_dimension(
     return keyed.select(*spec.columns)
 
 
-def _dimension_key(dim_df: DataFrame, lookup: Lookup) -> str:
-    # The key column of a built dimension is its first column.
-    return dim_df.columns[0]
+def _keeping(lookup: Lookup) -> Lookup:
+    """The same lookup, dropping none of the matched columns."""
+    return Lookup(
+        lookup.dimension, lookup.on, lookup.key_as, lookup.how, lookup.null_safe, drops=(), carry=lookup.carry
+    )
 
 
 def attach_keys(
@@ -144,7 +139,10 @@ def attach_keys(
     dims: Mapping[str, DataFrame],
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Apply fact lookups in order, dropping the natural-key columns each consumes."""
+    """Apply lookups in order, dropping the natural-key columns each consumes.
+
+    A built dimension's key is its first column.
+    """
     out = rows
     for lk in lookups:
         dim = dims[lk.dimension]
