@@ -93,13 +93,3 @@ def weekday_of(ts) -> Column:
     idx = (F.dayofweek(_col(ts)) + F.lit(5)) % F.lit(7)
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
     return F.element_at(names, (idx + F.lit(1)).cast("int"))
-
-
-def hour_as_utc_instant(ts) -> Column:
-    """Read a timestamp without zone as a UTC instant (timestamp with zone).
-
-    The wall clock is first moved from UTC to the session zone, so the cast,
-    which reads wall clocks in the session zone, lands on the UTC instant
-    whatever the session zone is.
-    """
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), _col(ts)).cast("timestamp")

@@ -94,11 +94,6 @@ SITE_COLUMNS = [
 DATE_COLUMNS = ["year", "month", "day", "weekday", "hour"]
 
 
-def read_landed_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed feed records (34 feed columns plus landing columns) from Parquet."""
-    return spark.read.parquet(path)
-
-
 def feed_records(landed: DataFrame) -> DataFrame:
     """Project landed records onto the 34 feed columns, in order."""
     return landed.select(*FEED_COLUMNS)
