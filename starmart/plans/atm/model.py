@@ -4,8 +4,8 @@
 key with null-safe left joins, so no join drops or multiplies a feed record;
 exact repeats of a record still collapse into one fact row.
 
-``compat`` keeps the original job's join keys and join kinds for parity
-checks: machines find their site by coordinates alone (shared coordinates
+``compat`` keeps the narrower join keys and join kinds of earlier loads of
+this feed, for parity checks with their outputs: machines find their site by coordinates alone (shared coordinates
 multiply machine rows), the fact finds its site on five columns without the
 street number through an inner join (a null in any of them drops the row),
 and the other lookups use plain equality, so a null part gives a null key.

@@ -62,12 +62,12 @@ def full_date_compat(
     target_tz: str = "UTC",
     on_bad_month: str = "empty",
 ) -> DataFrame:
-    """The original job's timestamp text per distinct (year, month, day, hour).
+    """Timestamp text per distinct (year, month, day, hour) as earlier loads made it.
 
     Out-of-range days and hours roll over, and the local time is read in
     ``source_tz`` and rendered in ``target_tz``.  A tuple with a null year,
     day or hour gives null.  A complete tuple whose month is null or not a
-    full English month name made the original job fail: with
+    full English month name made those loads fail: with
     ``on_bad_month='raise'`` the query raises, with ``'empty'`` it returns no
     rows at all.
     """
@@ -253,7 +253,7 @@ def run_fact_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_star_schema_load_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original job's join keys and kinds; five headerless CSV tables; the fact read back."""
+    """The ``compat`` preset's join keys and kinds; five headerless CSV tables; the fact read back."""
     return write_compat_csv(spark, feed_table(spark, tables_dir), scratch_root(spark, "star-compat"))
 
 

@@ -2,7 +2,7 @@
 
 The star builder composes these; exposing them separately lets a data team
 inspect one join or one expression on real data.  The lookups here use the
-original job's join keys and kinds (plain equality, so a null part matches
+``compat`` preset's join keys and kinds (plain equality, so a null part matches
 nothing), as the ``compat`` preset does.
 """
 
