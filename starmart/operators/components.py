@@ -1,10 +1,17 @@
-"""Connected components of an edge list by iterative minimum-label propagation.
+"""Connected components of an edge list by minimum-label propagation with
+pointer jumping.
 
-Every vertex starts with its own label; each round, a vertex takes the
-smallest label among itself and its neighbours.  Rounds repeat until no
-label changes.  Each round is a join and a grouped minimum; the labels are
-checkpointed to the session's checkpoint directory every round so the plan
-stays small and a lost executor only recomputes one round.
+Every vertex starts with its own label.  Each round, a vertex first takes
+the smallest label among itself and its neighbours, then jumps: it takes the
+label of the vertex its label names, if that is smaller.  Labels are always
+vertices of the same component and only decrease, so at the fixed point
+every vertex holds its component's smallest vertex.  The jump lets the
+minimum travel along chains geometrically, so a chain of n sites settles in
+about log n rounds instead of n.
+
+Each round is two joins and a grouped minimum; labels are checkpointed to
+the session's checkpoint directory every round, which keeps the plan small
+and lets a lost executor recompute only one round.
 """
 
 from __future__ import annotations
@@ -26,11 +33,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             F.col("a").alias("id"), F.col("label").alias("offer")
         )
         best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        nxt = (
-            labels.join(best, "id", "left")
-            .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"))
-            .checkpoint(eager=True)
+        spread = labels.join(best, "id", "left").select(
+            "id", F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        hop = spread.select(F.col("id").alias("__via"), F.col("label").alias("__hop"))
+        jumped = spread.join(hop, spread["label"] == hop["__via"], "left").select(
+            "id", F.least("label", F.coalesce("__hop", "label")).alias("label")
         )
+        nxt = jumped.checkpoint(eager=True)
         changed = nxt.join(labels.withColumnRenamed("label", "__old"), "id").where(
             F.col("label") != F.col("__old")
         ).limit(1).count()

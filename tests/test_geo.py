@@ -76,3 +76,30 @@ def test_nearest_neighbours_match_brute_force(spark):
         best = min(((hav((a, b), (x, y)), oid) for oid, x, y in machines if oid != mid))
         assert got[mid][0] == best[1], (mid, got[mid], best)
         assert abs(got[mid][1] - best[0]) < 1e-9
+
+
+def test_components_on_long_chains(spark):
+    from pyspark.sql import functions as F
+
+    from starmart.operators.components import connected_components
+
+    n = 120
+    pairs = [(i, i + 1) for i in range(59)] + [(i + 1, i) for i in range(60, 90)] + [(90 + i, 119 - i) for i in range(10)]
+    labels = connected_components(
+        spark.range(n).select(F.col("id")), spark.createDataFrame(pairs, "a long, b long")
+    ).collect()
+    parent = list(range(n))
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        parent[find(a)] = find(b)
+    groups = {}
+    for i in range(n):
+        groups.setdefault(find(i), []).append(i)
+    want = {i: min(g) for g in groups.values() for i in g}
+    assert {r.id: r.component for r in labels} == want
