@@ -455,3 +455,32 @@ def demand_anomaly_hours(landed: DataFrame, sigmas: float = 3.0, min_hours: int
         ((F.col("transactions") - F.col("baseline_mean")) / F.col("__sd")).alias("z"),
     )
 
+
+
+def machine_outage_hours(landed: DataFrame, usual_share: float = 0.9, min_slots: int = 4) -> DataFrame:
+    """Hours a machine was silent although it is almost always active then.
+
+    For each machine, every calendar hour from its first to its last active
+    hour is generated; a weekday-and-hour slot is usual when the machine was
+    active in at least ``usual_share`` of that slot's hours (over at least
+    ``min_slots`` of them).  Silent hours in usual slots are listed with the
+    slot's share.  The calendar per machine is bounded by its time span, not
+    by its transaction volume.
+    """
+    active = machine_hours(landed).withColumn("__a", F.lit(1))
+    span = active.groupBy("atm_id").agg(F.min("event_hour").alias("__lo"), F.max("event_hour").alias("__hi"))
+    cal = span.select(
+        "atm_id", F.explode(F.sequence("__lo", "__hi", F.expr("INTERVAL 1 HOUR"))).alias("event_hour")
+    )
+    cal = cal.join(active, ["atm_id", "event_hour"], "left").withColumn(
+        "__slot", F.struct(F.dayofweek("event_hour").alias("wd"), F.hour("event_hour").alias("hod"))
+    )
+    slots = cal.groupBy("atm_id", "__slot").agg(
+        F.count(F.lit(1)).alias("__n"), F.count("__a").alias("__on")
+    ).withColumn("usual_share", F.col("__on") / F.col("__n"))
+    usual = slots.where((F.col("__n") >= min_slots) & (F.col("usual_share") >= usual_share))
+    return (
+        cal.where(F.col("__a").isNull())
+        .join(usual, ["atm_id", "__slot"], "inner")
+        .select("atm_id", "event_hour", "usual_share")
+    )

@@ -110,3 +110,7 @@ def run_atm_weather_station_distance(spark: SparkSession, tables_dir: str) -> Da
 
 def run_demand_anomaly_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return a.demand_anomaly_hours(feed_table(spark, tables_dir))
+
+
+def run_machine_outage_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return a.machine_outage_hours(feed_table(spark, tables_dir))

@@ -229,6 +229,18 @@ SELECT h.atm_id, h.event_hour, h.transactions, b.mu AS baseline_mean, (h.transac
 FROM h JOIN b ON h.atm_id = b.atm_id AND dayofweek(h.event_hour) = b.wd AND hour(h.event_hour) = b.hod
 WHERE b.n >= 4 AND b.sd > 0 AND h.transactions > b.mu + 3 * b.sd"""
 
+MACHINE_OUTAGE_HOURS_SQL = f"""{_MACHINE_HOURS},
+h AS (SELECT DISTINCT atm_id, event_hour FROM r WHERE atm_id IS NOT NULL AND event_hour IS NOT NULL),
+s AS (SELECT atm_id, min(event_hour) AS lo, max(event_hour) AS hi FROM h GROUP BY atm_id),
+cal AS (SELECT s.atm_id, unnest(generate_series(s.lo, s.hi, INTERVAL 1 HOUR)) AS event_hour FROM s),
+c AS (SELECT cal.atm_id, cal.event_hour, dayofweek(cal.event_hour) AS wd, hour(cal.event_hour) AS hod,
+        h.atm_id IS NOT NULL AS on_
+      FROM cal LEFT JOIN h ON h.atm_id = cal.atm_id AND h.event_hour = cal.event_hour),
+slots AS (SELECT atm_id, wd, hod, count(*) AS n, count(*) FILTER (WHERE on_) AS on_n FROM c GROUP BY ALL)
+SELECT c.atm_id, c.event_hour, slots.on_n / slots.n AS usual_share
+FROM c JOIN slots USING (atm_id, wd, hod)
+WHERE NOT c.on_ AND slots.n >= 4 AND slots.on_n / slots.n >= 0.9"""
+
 # Query name -> statement.
 STATEMENTS: dict[str, str] = {
     "atm_activity": ATM_ACTIVITY_SQL,
@@ -256,4 +268,5 @@ STATEMENTS: dict[str, str] = {
     "amount_outliers": AMOUNT_OUTLIERS_SQL,
     "atm_weather_station_distance": ATM_WEATHER_STATION_DISTANCE_SQL,
     "demand_anomaly_hours": DEMAND_ANOMALY_HOURS_SQL,
+    "machine_outage_hours": MACHINE_OUTAGE_HOURS_SQL,
 }
