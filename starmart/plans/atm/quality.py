@@ -313,3 +313,23 @@ def atm_site_history(landed: DataFrame) -> DataFrame:
     # One row per machine and site reaches this window.
     latest = F.max("valid_to").over(Window.partitionBy("atm_id"))
     return g.withColumn("is_current", F.col("valid_to") == latest)
+
+
+def weather_station_drift(landed: DataFrame) -> DataFrame:
+    """City-hours whose rows report more than one temperature reading.
+
+    One station serves a city, so within an event hour its readings should
+    agree; several distinct non-null temperatures point at a faulty or
+    mis-keyed reading.  One row per such city and hour: readings (distinct
+    temperatures), temp_min, temp_max and rows (feed rows, repeats counted).
+    """
+    d = landed.withColumn("__eh", event_hour()).where(
+        F.col("weather_city_id").isNotNull() & F.col("__eh").isNotNull()
+    )
+    g = d.groupBy("weather_city_id", F.col("__eh").alias("event_hour")).agg(
+        F.count_distinct("temp").alias("readings"),
+        F.min("temp").alias("temp_min"),
+        F.max("temp").alias("temp_max"),
+        _count().alias("rows"),
+    )
+    return g.where(F.col("readings") > 1)

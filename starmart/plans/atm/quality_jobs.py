@@ -54,3 +54,7 @@ def run_dim_weather_station(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_atm_site_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.atm_site_history(feed_table(spark, tables_dir))
+
+
+def run_weather_station_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return q.weather_station_drift(feed_table(spark, tables_dir))

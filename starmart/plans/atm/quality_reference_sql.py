@@ -124,6 +124,12 @@ g AS (SELECT atm_id, atm_location, atm_streetname, atm_street_number, atm_zipcod
       FROM r WHERE atm_id IS NOT NULL AND event_hour IS NOT NULL GROUP BY ALL)
 SELECT *, valid_to = max(valid_to) OVER (PARTITION BY atm_id) AS is_current FROM g"""
 
+WEATHER_STATION_DRIFT_SQL = f"""{_ROWS_HOUR}
+SELECT weather_city_id, event_hour, count(DISTINCT temp) AS readings, min(temp) AS temp_min,
+  max(temp) AS temp_max, count(*) AS rows
+FROM r WHERE weather_city_id IS NOT NULL AND event_hour IS NOT NULL
+GROUP BY weather_city_id, event_hour HAVING count(DISTINCT temp) > 1"""
+
 STATEMENTS: dict[str, str] = {
     "feed_rule_report": FEED_RULE_REPORT_SQL,
     "invalid_date_rows": INVALID_DATE_ROWS_SQL,
@@ -137,4 +143,5 @@ STATEMENTS: dict[str, str] = {
     "file_arrival_summary": FILE_ARRIVAL_SUMMARY_SQL,
     "dim_weather_station": DIM_WEATHER_STATION_SQL,
     "atm_site_history": ATM_SITE_HISTORY_SQL,
+    "weather_station_drift": WEATHER_STATION_DRIFT_SQL,
 }
