@@ -42,3 +42,17 @@ def test_filters_reach_the_scan(spark, sf_small):
 def test_top_k_does_not_sort_globally(spark, sf_small):
     plan = _plan(location_demand(_feed(spark, sf_small)))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_fact_dedupe_combines_before_its_shuffle(spark, sf_small):
+    """The shuffle over the fact's grain receives partially aggregated rows,
+    so a record repeated many times is collapsed inside each input task."""
+    lines = _plan(star_tables(_feed(spark, sf_small))["fact"]).split("\n")
+    grain_exchanges = [
+        i for i, line in enumerate(lines)
+        if "Exchange hashpartitioning(" in line and line.count("#") > 10
+    ]
+    assert grain_exchanges
+    for i in grain_exchanges:
+        assert "HashAggregate" in lines[i + 1], lines[i + 1][:200]
+        assert "HashAggregate" in lines[i - 1], lines[i - 1][:200]
