@@ -56,3 +56,16 @@ def test_fact_dedupe_combines_before_its_shuffle(spark, sf_small):
     for i in grain_exchanges:
         assert "HashAggregate" in lines[i + 1], lines[i + 1][:200]
         assert "HashAggregate" in lines[i - 1], lines[i - 1][:200]
+
+
+def test_fact_rows_never_pass_through_one_partition(spark, sf_small):
+    """Single-partition sorts occur only inside the (count-bounded) dimension
+    subplans, never on the fact's own path above its scan and lookups."""
+    lines = _plan(star_tables(_feed(spark, sf_small))["fact"]).split("\n")
+    own = []
+    for line in lines:
+        if "InMemoryTableScan" in line or "BroadcastExchange" in line:
+            break
+        own.append(line)
+    assert any("Window" in line for line in own)
+    assert not any("SinglePartition" in line for line in own)
