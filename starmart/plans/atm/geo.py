@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import event_hour
@@ -33,11 +33,16 @@ def nearest_neighbours(positions: DataFrame, start_km: float = 1.0, growth: floa
     Unsettled machines move on to the next, coarser grid.
     """
     by_pos = positions.groupBy("lat", "lon").agg(F.min("atm_id").alias("id1"), F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("lat", "lon").orderBy("atm_id")
-    ranked = positions.withColumn("__r", F.row_number().over(w))
-    second = ranked.where(F.col("__r") == 2).select("lat", "lon", F.col("atm_id").alias("id2"))
+    # The second-lowest id at a position: a grouped minimum (combined on the
+    # map side), so many machines at one spot never meet in one task.
+    second = (
+        positions.join(by_pos, ["lat", "lon"])
+        .where(F.col("atm_id") > F.col("id1"))
+        .groupBy("lat", "lon")
+        .agg(F.min("atm_id").alias("id2"))
+    )
     shared = (
-        ranked.join(by_pos, ["lat", "lon"]).join(second, ["lat", "lon"], "left").where(F.col("n") > 1)
+        positions.join(by_pos, ["lat", "lon"]).join(second, ["lat", "lon"], "left").where(F.col("n") > 1)
         .select(
             "atm_id",
             F.when(F.col("atm_id") == F.col("id1"), F.col("id2")).otherwise(F.col("id1")).alias("neighbour_id"),
