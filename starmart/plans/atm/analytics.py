@@ -271,13 +271,25 @@ def demand_rank_in_city(landed: DataFrame) -> DataFrame:
     """Machines ranked within their weather city by transactions."""
     t = transactions(landed).where(F.col("atm_id").isNotNull() & F.col("weather_city_id").isNotNull())
     g = t.groupBy("weather_city_id", "atm_id").agg(_count().alias("transactions"))
-    city = Window.partitionBy("weather_city_id")
-    return g.select(
-        "weather_city_id",
-        "atm_id",
-        "transactions",
-        F.dense_rank().over(city.orderBy(F.col("transactions").desc())).cast("int").alias("rank"),
-        (F.col("transactions") / F.sum("transactions").over(city)).alias("city_share"),
+    # A city can hold very many machines, so they are not ranked in one
+    # window: the dense rank of a machine is the rank of its count among the
+    # city's distinct counts, which are far fewer than its machines.
+    levels = g.select("weather_city_id", "transactions").distinct()
+    ranks = levels.withColumn(
+        "rank",
+        F.dense_rank().over(Window.partitionBy("weather_city_id").orderBy(F.col("transactions").desc())).cast("int"),
+    )
+    totals = g.groupBy("weather_city_id").agg(F.sum("transactions").alias("__total"))
+    return (
+        g.join(ranks, ["weather_city_id", "transactions"])
+        .join(totals, "weather_city_id")
+        .select(
+            "weather_city_id",
+            "atm_id",
+            "transactions",
+            "rank",
+            (F.col("transactions") / F.col("__total")).alias("city_share"),
+        )
     )
 
 
