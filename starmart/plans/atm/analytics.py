@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import WEEKDAY_NAMES, event_hour, month_number, weekday_of
 from starmart.functions.geo import haversine_km
 from starmart.functions.text import with_normal_form
+from starmart.operators.lookup import fits_broadcast
 from starmart.sources.feed import FEED_COLUMNS, SITE_COLUMNS, distinct_records
 
 SITE_OUT = ["location", "streetname", "street_number", "zipcode", "lat", "lon"]
@@ -420,7 +421,10 @@ def amount_outliers(landed: DataFrame, sigmas: float = 4.0) -> DataFrame:
     stats = v.groupBy("atm_id", "currency").agg(
         F.avg("transaction_amount").alias("__mean"), F.stddev_pop("transaction_amount").alias("__sd")
     )
-    # One row per machine and currency: joined by hash, broadcast when small.
+    # One row per machine and currency: broadcast after a size check, so the
+    # busiest machine's rows never meet in one join task.
+    if fits_broadcast(stats):
+        stats = F.broadcast(stats)
     j = v.join(stats, ["atm_id", "currency"], "inner")
     return j.where(
         (F.col("__sd") > 0) & (F.col("transaction_amount") > F.col("__mean") + F.lit(sigmas) * F.col("__sd"))
@@ -454,6 +458,8 @@ def demand_anomaly_hours(landed: DataFrame, sigmas: float = 3.0, min_hours: int
         F.stddev_pop("transactions").alias("__sd"),
         _count().alias("__n"),
     )
+    if fits_broadcast(base):
+        base = F.broadcast(base)
     j = h.join(base, ["atm_id", "__wd", "__hod"], "inner")
     return j.where(
         (F.col("__n") >= min_hours)
