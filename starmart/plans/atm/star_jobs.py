@@ -15,7 +15,7 @@ from starmart.plans.atm.model import TABLE_NAMES, atm_model
 from starmart.operators.lookup import lookup_key
 from starmart.plans.star import build_dimensions, build_star
 from starmart.sources.feed import FEED_COLUMNS, read_feed_csv
-from starmart.sources.files import check_targets, join_path, write_table
+from starmart.sources.files import check_targets, join_path, same_rows, write_table
 from starmart.sources.tables import read_table, scratch_root
 
 FEED_TABLE = "atm_txn"
@@ -170,11 +170,7 @@ def publish_partitioned(
     for n in TABLE_NAMES:
         back = spark.read.parquet(targets[n])
         expected = to_write[n]
-        cols = expected.columns
-        diff = back.select(*cols).exceptAll(expected.select(*cols)).limit(1).count() + expected.select(
-            *cols
-        ).exceptAll(back.select(*cols)).limit(1).count()
-        if diff:
+        if not same_rows(expected, back.select(*expected.columns)):
             raise RuntimeError(f"read-back of {n} differs from what was written")
         if n == "fact":
             parts.append(

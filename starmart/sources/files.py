@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -91,3 +92,17 @@ def write_table(
         for k, v in (options or {}).items():
             back = back.option(k, v)
     return int(back.load(path).count())
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """True when ``a`` and ``b`` hold exactly the same rows, repeats included.
+
+    One aggregation over both sides: each row counts +1 in ``a`` and -1 in
+    ``b``; any group that does not cancel is a difference.  Partial sums are
+    combined on the map side, so repeated rows are collapsed before the
+    shuffle.
+    """
+    cols = a.columns
+    signed = a.select(*cols, F.lit(1).alias("__s")).unionByName(b.select(*cols, F.lit(-1).alias("__s")))
+    diff = signed.groupBy(*cols).agg(F.sum("__s").alias("__d")).where(F.col("__d") != 0)
+    return diff.limit(1).count() == 0

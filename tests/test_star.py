@@ -117,3 +117,12 @@ def test_keys_do_not_depend_on_partitioning(spark):
     b = star_tables(feed.repartition(7))
     for name in ("location", "atm", "card_type", "date", "fact"):
         assert sorted(a[name].collect()) == sorted(b[name].collect()), name
+
+
+def test_same_rows_counts_repeats(spark):
+    from starmart.sources.files import same_rows
+
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k int, v string")
+    assert same_rows(a, a.select("k", "v"))
+    assert not same_rows(a, a.dropDuplicates())
+    assert not same_rows(a, a.where("k = 1"))
