@@ -423,6 +423,7 @@ def amount_outliers(landed: DataFrame, sigmas: float = 4.0) -> DataFrame:
     )
     # One row per machine and currency: broadcast after a size check, so the
     # busiest machine's rows never meet in one join task.
+    stats = stats.cache()  # the size check computes it; the join reuses it
     if fits_broadcast(stats):
         stats = F.broadcast(stats)
     j = v.join(stats, ["atm_id", "currency"], "inner")
@@ -458,6 +459,7 @@ def demand_anomaly_hours(landed: DataFrame, sigmas: float = 3.0, min_hours: int
         F.stddev_pop("transactions").alias("__sd"),
         _count().alias("__n"),
     )
+    base = base.cache()  # the size check computes it; the join reuses it
     if fits_broadcast(base):
         base = F.broadcast(base)
     j = h.join(base, ["atm_id", "__wd", "__hod"], "inner")

@@ -167,7 +167,7 @@ def text_variant_groups(landed: DataFrame, columns: list[str] | None = None) ->
     ).select("__v.column_name", "__v.raw")
     raw_counts = longf.where(F.col("raw").isNotNull()).groupBy("column_name", "raw").agg(_count().alias("n"))
     # The Python normal form runs once per distinct raw text, not per row.
-    forms = raw_counts.select("raw").distinct().withColumn("normal_form", normal_form_udf()(F.col("raw")))
+    forms = raw_counts.select("raw").distinct().withColumn("normal_form", normal_form_udf()(F.col("raw"))).cache()
     if fits_broadcast(forms):
         forms = F.broadcast(forms)
     j = raw_counts.join(forms, "raw", "inner")
