@@ -97,10 +97,22 @@ def invalid_date_rows(landed: DataFrame) -> DataFrame:
     return landed.where(eh.isNull()).select(*cols, reason.alias("reason"))
 
 
+def _per_record_and_file(landed: DataFrame) -> DataFrame:
+    """Rows per (record, landing file) with that file's first and last arrival.
+
+    Grouping by record and file first, then by record, counts files exactly
+    without the row expansion a distinct count inside a wider aggregation
+    needs; both levels combine on the map side.
+    """
+    return landed.groupBy(*FEED_COLUMNS, "src_file").agg(
+        _count().alias("__n"), F.min("received_at").alias("__lo"), F.max("received_at").alias("__hi")
+    )
+
+
 def duplicate_rows_report(landed: DataFrame) -> DataFrame:
     """Records delivered more than once: copies and the number of files they came in."""
-    g = landed.groupBy(*FEED_COLUMNS).agg(
-        _count().alias("copies"), F.count_distinct("src_file").alias("files")
+    g = _per_record_and_file(landed).groupBy(*FEED_COLUMNS).agg(
+        F.sum("__n").cast("long").alias("copies"), _count().alias("files")
     )
     return g.where(F.col("copies") > 1).select(
         "atm_id", "year", "month", "day", "hour", "transaction_amount", "copies", "files"
@@ -263,13 +275,13 @@ def late_arrival_report(landed: DataFrame, late_after_hours: int = 48) -> DataFr
 
 def redelivered_rows(landed: DataFrame) -> DataFrame:
     """Records found in two or more landing files, with first and last file and the gap."""
-    g = landed.groupBy(*FEED_COLUMNS).agg(
-        F.count_distinct("src_file").alias("files"),
-        F.min(F.struct("received_at", "src_file")).alias("__first"),
-        F.max(F.struct("received_at", "src_file")).alias("__last"),
+    g = _per_record_and_file(landed).groupBy(*FEED_COLUMNS).agg(
+        _count().alias("files"),
+        F.min(F.struct("__lo", "src_file")).alias("__first"),
+        F.max(F.struct("__hi", "src_file")).alias("__last"),
     )
     gap = F.floor(
-        (F.unix_micros(F.col("__last.received_at")) - F.unix_micros(F.col("__first.received_at"))) / F.lit(1e6)
+        (F.unix_micros(F.col("__last.__hi")) - F.unix_micros(F.col("__first.__lo"))) / F.lit(1e6)
     ).cast("long")
     return g.where(F.col("files") >= 2).select(
         "atm_id",
