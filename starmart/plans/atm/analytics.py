@@ -62,8 +62,11 @@ def atm_activity(landed: DataFrame) -> DataFrame:
 def location_demand(landed: DataFrame, k: int = 10) -> DataFrame:
     """The k busiest sites by transactions, with the number of machines serving each."""
     t = transactions(landed)
-    per_site = t.groupBy(*_site_renamed(t)).agg(
-        _count().alias("transactions"), F.count_distinct("atm_id").alias("machines")
+    # Per site and machine first, then per site: machines are counted
+    # exactly without expanding rows for a distinct count.
+    per_machine = t.groupBy(*_site_renamed(t), "atm_id").agg(_count().alias("__n"))
+    per_site = per_machine.groupBy(*SITE_OUT).agg(
+        F.sum("__n").cast("long").alias("transactions"), F.count("atm_id").alias("machines")
     )
     order = [F.col("transactions").desc()] + [F.col(c).asc_nulls_first() for c in SITE_OUT]
     top = per_site.orderBy(*order).limit(k)
