@@ -26,9 +26,12 @@ def feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FEED_TABLE)
 
 
-def star_tables(landed: DataFrame, preset: str = "lossless") -> dict[str, DataFrame]:
-    """The five star tables built from feed records (landing columns ignored)."""
-    return build_star(landed.select(*FEED_COLUMNS), atm_model(preset))
+def star_tables(landed: DataFrame, preset: str = "lossless", keyed_fact: bool = True) -> dict[str, DataFrame]:
+    """The five star tables built from feed records (landing columns ignored).
+
+    ``keyed_fact=False`` builds the fact without ``trans_id``, for checks
+    that do not read it."""
+    return build_star(landed.select(*FEED_COLUMNS), atm_model(preset), keyed_fact=keyed_fact)
 
 
 def dimension(landed: DataFrame, name: str, preset: str = "lossless") -> DataFrame:

@@ -166,13 +166,18 @@ def build_fact(
     spec: Fact,
     dims: Mapping[str, DataFrame],
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    keyed: bool = True,
 ) -> DataFrame:
-    """Lookups -> distinct over the remaining columns -> surrogate key -> output order."""
+    """Lookups -> distinct over the remaining columns -> surrogate key -> output order.
+
+    ``keyed=False`` leaves out the fact's own key (and the shuffle that ranks
+    it), for checks that do not read it.
+    """
     rows = attach_keys(source.select(*spec.source_columns), spec.lookups, dims, broadcast_max_rows)
     if spec.dedupe:
         rows = rows.distinct()
-    if spec.key is None:
-        return rows.select(*spec.columns)
+    if spec.key is None or not keyed:
+        return rows.select(*[c for c in spec.columns if c != spec.key])
     grain = [c for c in rows.columns]
     keyed = add_surrogate_key(rows, spec.key, grain, buckets=spec.key_buckets, layout="bucketed")
     return keyed.select(*spec.columns)
@@ -212,6 +217,7 @@ def build_star(
     model: StarModel,
     cache_dimensions: bool = True,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    keyed_fact: bool = True,
 ) -> dict[str, DataFrame]:
     """Build every dimension (parents first) and then the fact.
 
@@ -220,5 +226,5 @@ def build_star(
     cached block is recomputed to the same values.
     """
     built = build_dimensions(source, model, None, cache_dimensions, broadcast_max_rows)
-    built[model.fact.name] = build_fact(source, model.fact, built, broadcast_max_rows)
+    built[model.fact.name] = build_fact(source, model.fact, built, broadcast_max_rows, keyed=keyed_fact)
     return built
