@@ -123,3 +123,52 @@ def test_ingest_writes_both(spark, sf_small, scratch, mode):
     g, b = ingest_lines(lines, os.path.join(scratch, "good"), os.path.join(scratch, "bad"), mode)
     assert spark.read.parquet(os.path.join(scratch, "good")).count() == g
     assert spark.read.parquet(os.path.join(scratch, "bad")).count() == b
+
+
+def test_round_trip_of_generated_records(spark):
+    """Records written with Python's csv module parse back to the same values."""
+    import csv
+    import io
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    text = st.one_of(
+        st.none(),
+        st.text(alphabet=st.sampled_from(list('ab ,"æøÅ;x')), min_size=1, max_size=12).filter(
+            lambda s: s.strip('"') != "" or '"' not in s
+        ),
+    )
+    ints = st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1))
+    floats = st.one_of(st.none(), st.integers(-10**6, 10**6).map(lambda i: i / 1000))
+
+    def field(t):
+        if isinstance(t, T.IntegerType):
+            return ints
+        if isinstance(t, T.DoubleType):
+            return floats
+        return text
+
+    record = st.tuples(*[field(t) for _, t in FEED_FIELDS])
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(record, min_size=1, max_size=8))
+    def check(records):
+        lines = []
+        for rec in records:
+            buf = io.StringIO()
+            csv.writer(buf, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(
+                ["" if v is None else v for v in rec]
+            )
+            lines.append(buf.getvalue())
+        rows = [("up/g.csv", 1, "header")] + [("up/g.csv", i + 2, l) for i, l in enumerate(lines)]
+        parsed = parse_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+        got = {r["line_no"]: r for r in parsed.collect()}
+        for i, rec in enumerate(records):
+            r = got[i + 2]
+            assert r["reason"] is None, (lines[i], r["reason"])
+            for v, (name, t) in zip(rec, FEED_FIELDS):
+                want = None if v in (None, "") else v
+                assert r[name] == want, (name, r[name], want, lines[i])
+
+    check()
