@@ -135,9 +135,7 @@ def test_round_trip_of_generated_records(spark):
 
     text = st.one_of(
         st.none(),
-        st.text(alphabet=st.sampled_from(list('ab ,"æøÅ;x')), min_size=1, max_size=12).filter(
-            lambda s: s.strip('"') != "" or '"' not in s
-        ),
+        st.text(alphabet=st.sampled_from(list('ab ,"æøÅ;x')), min_size=1, max_size=12),
     )
     ints = st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1))
     floats = st.one_of(st.none(), st.integers(-10**6, 10**6).map(lambda i: i / 1000))
@@ -151,7 +149,7 @@ def test_round_trip_of_generated_records(spark):
 
     record = st.tuples(*[field(t) for _, t in FEED_FIELDS])
 
-    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
     @given(st.lists(record, min_size=1, max_size=8))
     def check(records):
         lines = []
