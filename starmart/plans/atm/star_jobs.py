@@ -258,3 +258,28 @@ def run_star_schema_load_compat(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_star_publish_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_partitioned(spark, feed_table(spark, tables_dir), scratch_root(spark, "star-published"))
+
+
+# Row count of the compat fact, stated over the raw feed with plain-equality
+# joins (null matches nothing), the coordinate-only machine-to-site match and
+# the five-column inner site join; key values are arbitrary, so only the
+# count is stated.
+COMPAT_FACT_COUNT_SQL = """WITH raw AS (SELECT * EXCLUDE (src_file, received_at) FROM atm_txn),
+loc AS (SELECT *, row_number() OVER () AS location_id FROM (SELECT DISTINCT atm_location AS location,
+  atm_streetname AS streetname, atm_street_number AS street_number, atm_zipcode AS zipcode,
+  atm_lat AS lat, atm_lon AS lon FROM raw)),
+card AS (SELECT card_type, row_number() OVER () AS card_type_id FROM (SELECT DISTINCT card_type FROM raw)),
+dt AS (SELECT *, row_number() OVER () AS date_id FROM (SELECT DISTINCT year, month, day, weekday, hour FROM raw)),
+atm0 AS (SELECT DISTINCT atm_id AS atm_number, atm_manufacturer, atm_location, atm_streetname,
+  atm_street_number, atm_zipcode, atm_lat AS lat, atm_lon AS lon FROM raw),
+atm AS (SELECT a.atm_number, a.atm_manufacturer, l.location_id, row_number() OVER () AS atm_id
+  FROM atm0 a LEFT JOIN loc l ON a.lat = l.lat AND a.lon = l.lon),
+f1 AS (SELECT r.* EXCLUDE (year, month, day, weekday, hour), d.date_id FROM raw r LEFT JOIN dt d
+  ON r.year = d.year AND r.month = d.month AND r.day = d.day AND r.weekday = d.weekday AND r.hour = d.hour),
+f2 AS (SELECT f.* EXCLUDE (card_type), c.card_type_id FROM f1 f LEFT JOIN card c ON f.card_type = c.card_type),
+f3 AS (SELECT f.* EXCLUDE (atm_location, atm_streetname, atm_street_number, atm_zipcode, atm_lat, atm_lon),
+  l.location_id FROM f2 f JOIN loc l ON f.atm_location = l.location AND f.atm_streetname = l.streetname
+  AND f.atm_zipcode = l.zipcode AND f.atm_lat = l.lat AND f.atm_lon = l.lon),
+f4 AS (SELECT f.* EXCLUDE (atm_id, atm_manufacturer), a.atm_id FROM f3 f LEFT JOIN atm a
+  ON f.atm_id = a.atm_number AND f.atm_manufacturer = a.atm_manufacturer AND f.location_id = a.location_id)
+SELECT count(*) AS n FROM (SELECT DISTINCT * FROM f4)"""

@@ -126,3 +126,16 @@ def test_same_rows_counts_repeats(spark):
     assert same_rows(a, a.select("k", "v"))
     assert not same_rows(a, a.dropDuplicates())
     assert not same_rows(a, a.where("k = 1"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_compat_fact_count_matches_statement(spark, data_root, folder):
+    import os
+
+    from compare import duck
+    from starmart.plans.atm.star_jobs import COMPAT_FACT_COUNT_SQL, fact_transactions
+
+    tables = os.path.join(data_root, folder)
+    feed = spark.read.parquet(os.path.join(tables, "atm_txn.parquet"))
+    want = duck(tables).sql(COMPAT_FACT_COUNT_SQL).fetchall()[0][0]
+    assert fact_transactions(feed, "compat").count() == want
