@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_bpe, exact_dedup, language_id, shard_placement, source_mixing
+from starmart.llm import byte_bpe, exact_dedup, jaccard_join, language_id, shard_placement, source_mixing, surrogates, toxicity
 from starmart.sources.tables import checkpoint_root, read_table
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -55,3 +55,29 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.fit(docs.where(_fold(5) != 0))
     held_out = docs.select("doc_id", "text", _fold(5).alias("fold"))
     return language_id.identify(held_out, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    checkpoint_root(spark)
+    return jaccard_join.link(read_table(spark, tables_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labelled ones."""
+    checkpoint_root(spark)
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(_fold(3) != 1)
+    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def private_data_replaced(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:
+    """Every document with personal data replaced by surrogates.
+
+    Pass a secret ``key`` for data that leaves the house.
+    """
+    checkpoint_root(spark)
+    return surrogates.replace_entities(read_table(spark, tables_dir, "documents"), key)
