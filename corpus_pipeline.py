@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import byte_bpe, exact_dedup, jobs, language_id, source_mixing
+from starmart.llm import byte_bpe, exact_dedup, jaccard_join, jobs, language_id, source_mixing
 from starmart.sources.tables import read_table, scratch_root
 
 
@@ -29,6 +29,13 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return exact_dedup.drop_copies(docs)
 
 
+def distinct_contents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest id."""
+    groups = jaccard_join.link(docs)
+    copies = groups.where(groups["doc_id"] != groups["component_id"]).select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
 def weighted_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     return source_mixing.apply_mix(docs)
@@ -42,6 +49,7 @@ def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 STAGES = [
     ("known language", known_language),
     ("distinct texts", distinct_texts),
+    ("distinct contents", distinct_contents),
     ("weighted mix", weighted_mix),
     ("tokens", tokens),
 ]
