@@ -68,7 +68,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(_fold(3) != 1)
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     return toxicity.score(docs, model).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

@@ -96,17 +96,18 @@ def text_patterns(text: str, model_insults: dict[str, float], find) -> np.ndarra
     return out
 
 
-def fit(labelled: DataFrame, most: int = 12_000, ridge: float = 0.05) -> Model:
-    """Learn from ``labelled`` (doc_id, text, toxic 0/1); rows without text or label are left out.
+def fit(docs: DataFrame, labels: DataFrame, most: int = 12_000, ridge: float = 0.05) -> Model:
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0/1) names.
 
-    At most about ``most`` texts are used, half of that for either label, drawn
-    by a hash of doc_id.
+    About ``most`` labels are used at most, half of that for either value, drawn
+    by a hash of doc_id.  That bounds the list of ids that is broadcast, so only
+    the drawn texts are ever moved.
     """
-    rows = labelled.where("toxic in (0, 1) and length(text) > 0").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    counts = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    counts = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     draw = F.pmod(F.xxhash64("doc_id", F.lit("toxicity sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rate = F.when(F.col("toxic") == 1, min(1.0, most / 2 / max(counts.get(1, 0), 1))).otherwise(min(1.0, most / 2 / max(counts.get(0, 0), 1)))
-    sample = rows.where(draw < rate).checkpoint()
+    sample = docs.where("length(text) > 0").select("doc_id", "text").join(F.broadcast(known.where(draw < rate)), "doc_id").checkpoint()
     n = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = n.get(1, 0), n.get(0, 0)
     if not toxic or not clean:
