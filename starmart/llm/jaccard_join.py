@@ -49,7 +49,8 @@ EXCESS = 5  # percent of a set's size signed beyond what is needed
 FINE_EXCESS = 20
 LET_GO = 3  # what a larger set may let go: its smaller partners signed less in excess
 BROADCAST_IDS = 1_000_000
-LEADERS = 256
+LEADERS = 64
+JOINING_ROUNDS = 5
 
 
 def most_differences(size: int) -> int:
@@ -210,14 +211,16 @@ def _join_up(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """Components (id, component) of the links between sets that share a signature.
 
     Each round compares the first members of every signature's list with all
-    after them, then takes them off the list.  Members of the components that are
-    rarest in a list come first, so a list of one large group and a few strangers
-    needs one round.  Lists whose members are all in one component are done.
+    after them, then takes them off the list.  In the first rounds these are a few
+    members of the list's largest component, which most others join at little
+    cost.  Later, members of the rarest components come first, so a large group
+    and a few strangers need one more round.  Lists whose members are all in one
+    component are done.
     """
     component = shared.select("id").distinct().withColumn("component", F.col("id"))
-    links, open_lists, leaders = None, shared, 1
+    links, open_lists, number, leaders = None, shared, 0, 1
     while True:
-        mine = Window.partitionBy("signature")
+        mine, largest = Window.partitionBy("signature"), F.desc("of_component")
         lists = (
             open_lists.join(component, "id")
             .withColumn("low", F.min("component").over(mine))
@@ -225,7 +228,7 @@ def _join_up(shared: DataFrame, sets: DataFrame) -> DataFrame:
             .withColumn("useful", F.max("as_smaller").over(mine))
             .where("low < high and useful")
             .withColumn("of_component", F.count(F.lit(1)).over(Window.partitionBy("signature", "component")))
-            .withColumn("place", F.row_number().over(mine.orderBy("of_component", "component", "id")))
+            .withColumn("place", F.row_number().over(mine.orderBy(largest if number < JOINING_ROUNDS else "of_component", "component", "id")))
             .select("signature", "id", "size", "as_smaller", "component", "place")
             .checkpoint()
         )
@@ -251,4 +254,6 @@ def _join_up(shared: DataFrame, sets: DataFrame) -> DataFrame:
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             component = connected_components(component.select("id"), links)
-        open_lists, leaders = lists.where(F.col("place") > leaders).select("signature", "id", "size", "as_smaller"), LEADERS
+        open_lists = lists.where(F.col("place") > leaders).select("signature", "id", "size", "as_smaller")
+        number += 1
+        leaders = 4 if number < JOINING_ROUNDS else LEADERS
