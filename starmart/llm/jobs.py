@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_bpe, embedding_dedup, exact_dedup, jaccard_join, language_id, shard_placement, source_mixing, surrogates, toxicity
+from starmart.llm import byte_bpe, embedding_dedup, exact_dedup, jaccard_join, language_id, repeated_passages as repeated_passages_, shard_placement, source_mixing, surrogates, toxicity
 from starmart.sources.tables import checkpoint_root, read_table
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -87,3 +87,8 @@ def near_copy_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors of one label with cosine 0.93 or more."""
     checkpoint_root(spark)
     return embedding_dedup.find_near_copies(read_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words and more that occur more than once in the documents."""
+    return repeated_passages_.find_repeats(read_table(spark, tables_dir, "documents"))
