@@ -75,7 +75,7 @@ def parse_lines(lines: DataFrame, fields: list[tuple[str, T.DataType]] | None =
             for _, t in fields
         ]
     )
-    body = spread(lines.where(F.col("line_no") != 1)).withColumn("__l", F.regexp_replace("line", "\r\z", ""))
+    body = spread(lines.where(F.col("line_no") != 1)).withColumn("__l", F.regexp_replace("line", "\r\\z", ""))
     body = body.where(F.col("__l") != "")
     quotes = F.length("__l") - F.length(F.regexp_replace("__l", '"', ""))
     body = body.select(
