@@ -49,8 +49,7 @@ EXCESS = 5  # percent of a set's size signed beyond what is needed
 FINE_EXCESS = 20
 LET_GO = 3  # what a larger set may let go: its smaller partners signed less in excess
 BROADCAST_IDS = 1_000_000
-LEADERS = 64
-JOINING_ROUNDS = 5
+JOINING_ROUNDS = 2
 
 
 def most_differences(size: int) -> int:
@@ -153,6 +152,31 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([batch.column("id").slice(block.first, len(block)), pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
+def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of the sets."""
+    for batch in batches:
+        for row_id, shingles in zip(batch.column("id").to_pylist(), batch.column("shingles")):
+            found = np.frombuffer(shingles.as_buffer(), np.int64)
+            same = [np.full(len(found), v) for v in (row_id, len(found))]
+            yield pa.record_batch([pa.array(c) for c in (found, *same)], ["signature", "id", "size"])
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Lists of sets that share one of their rarest shingles, in the layout of the signature lists.
+
+    Similar sets share one even among the few that either may lack in the other
+    and one more.  A set with more shingles of its own than that is in no list.
+    """
+    lists = (
+        sets.mapInArrow(_single, "signature long, id long, size long")
+        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("signature")))
+        .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("n", "signature")))
+        .where(F.col("place") <= F.floor(F.col("size") * (100 - PERCENT) / 100) + 1)
+    )
+    as_smaller = F.col("place") <= F.floor(F.col("size") * (100 - PERCENT) / (100 + PERCENT)) + 1
+    return lists.where("n > 1").select("signature", "id", "size", as_smaller.alias("as_smaller"))
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose sets are similar."""
     for batch in batches:
@@ -213,9 +237,11 @@ def _join_up(shared: DataFrame, sets: DataFrame) -> DataFrame:
     Each round compares the first members of every signature's list with all
     after them, then takes them off the list.  In the first rounds these are a few
     members of the list's largest component, which most others join at little
-    cost.  Later, members of the rarest components come first, so a large group
-    and a few strangers need one more round.  Lists whose members are all in one
-    component are done.
+    cost.  Sets still apart from others on their lists are then listed anew by their
+    rarest shingles, so members of a large group that were changed too much to
+    be similar no longer meet.  From there on, members of the rarest components
+    come first, so a large group and a few strangers need one more round.  Lists
+    whose members are all in one component are done.
     """
     component = shared.select("id").distinct().withColumn("component", F.col("id"))
     links, open_lists, number, leaders = None, shared, 0, 1
@@ -240,7 +266,7 @@ def _join_up(shared: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = (
             lists.join(first, "signature")
             .where("place_a < place and component_a != component")
-            .where("(size_a <= size and as_smaller_a) or (size <= size_a and as_smaller)")
+            .where("(size_a > size or as_smaller_a) and (size > size_a or as_smaller)")
             .where(100 * F.least("size_a", "size") >= PERCENT * F.greatest("size_a", "size"))
             .select(F.col("id_a").alias("a"), F.col("id").alias("b"))
             .distinct()
@@ -256,4 +282,6 @@ def _join_up(shared: DataFrame, sets: DataFrame) -> DataFrame:
             component = connected_components(component.select("id"), links)
         open_lists = lists.where(F.col("place") > leaders).select("signature", "id", "size", "as_smaller")
         number += 1
-        leaders = 4 if number < JOINING_ROUNDS else LEADERS
+        if number == JOINING_ROUNDS:
+            open_lists = _rarest_first(sets.join(lists.select("id").distinct(), "id", "left_semi"))
+        leaders *= 4
