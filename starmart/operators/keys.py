@@ -14,11 +14,11 @@ rows.  Two layouts are offered:
   distinct (the hash of a distinct row is uniform).
 * ``dense``: keys 0..n-1.  Bucket sizes (``buckets`` rows) are summed into
   offsets and joined back by broadcast, a join whose small side is bounded
-  by the bucket count.  Suited to dimensions.
-* ``auto``: dense keys; when a count shows at most ``single_sort_max_rows``
-  rows, they are ranked by one sort (a task whose size the count bounds)
-  instead of buckets and offsets.  The input should be cached, as it is
-  read twice.
+  by the bucket count.  Suited to dimensions.  The input is read twice.
+
+The number of buckets is the same for every input size and far above the
+number of tasks, so keys do not depend on size and the ranking spreads over
+the whole cluster.
 
 Input rows must be distinct over ``order_cols``.
 """
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 RANK_BITS = 40
 MAX_BUCKETS = 1 << 22
+BUCKETS = 1 << 20
 
 
 def _bucket_expr(order_cols: list[str], buckets: int):
@@ -40,20 +41,14 @@ def add_surrogate_key(
     df: DataFrame,
     name: str,
     order_cols: list[str],
-    buckets: int = 64,
+    buckets: int = BUCKETS,
     layout: str = "dense",
-    single_sort_max_rows: int = 1_000_000,
 ) -> DataFrame:
     """Append a unique, non-negative, deterministic bigint key column ``name``."""
     if not 1 <= buckets <= MAX_BUCKETS:
         raise ValueError(f"buckets must be in 1..{MAX_BUCKETS}")
-    if layout not in ("dense", "bucketed", "auto"):
-        raise ValueError("layout must be 'dense', 'bucketed' or 'auto'")
-    if layout == "auto":
-        if df.limit(single_sort_max_rows + 1).count() <= single_sort_max_rows:
-            order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-            return df.withColumn(name, (F.row_number().over(order) - 1).cast("long"))
-        layout = "dense"
+    if layout not in ("dense", "bucketed"):
+        raise ValueError("layout must be 'dense' or 'bucketed'")
     b, r, h = f"__{name}_bucket", f"__{name}_rank", f"__{name}_hash"
     # Rank on a 64-bit hash first: the sort then settles nearly every
     # comparison on its 8-byte prefix; the full columns break hash ties, so

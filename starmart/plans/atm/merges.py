@@ -36,7 +36,7 @@ def _unmatched(candidates: DataFrame, existing: DataFrame, cols: list[str]) -> D
 def _new_keys(new: DataFrame, existing: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Keys max(existing)+1, +2, ... for new members, in ``order``."""
     top = existing.select(F.coalesce(F.max(key), F.lit(-1)).cast("long")).scalar()
-    keyed = add_surrogate_key(new, "__rank", order, buckets=16, layout="dense")
+    keyed = add_surrogate_key(new, "__rank", order)
     return keyed.withColumn(key, top + F.lit(1) + F.col("__rank")).drop("__rank")
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import types as T
 
 from starmart.functions.dates import format_hour, lenient_local_time, month_number, shift_zone
 from starmart.plans.atm.model import TABLE_NAMES, atm_model
+from starmart.operators.keys import add_surrogate_key
 from starmart.operators.lookup import lookup_key
-from starmart.plans.star import build_dimensions, build_star
+from starmart.plans.star import build_dimensions, build_fact, build_star, new_members
 from starmart.sources.feed import FEED_COLUMNS, read_feed_csv
-from starmart.sources.files import check_targets, join_path, same_rows, write_table
+from starmart.sources.files import check_targets, join_path, path_exists, same_rows, write_table
 from starmart.sources.tables import read_table, scratch_root
 
 FEED_TABLE = "atm_txn"
@@ -139,42 +140,69 @@ def publish_partitioned(
     """Publish the star as Parquet, the fact partitioned by year and month number.
 
     The fact takes ``year`` and ``month_number`` from its date member; nulls
-    go to Hive's default null partition.  With ``mode='overwrite'`` dynamic
-    partition overwrite replaces only the partitions written.  Every table is
-    read back and compared with what was written (both ways, with
-    multiplicities); the result lists rows per table and partition.
+    go to Hive's default null partition.  With ``mode='overwrite'`` an existing
+    star is updated: only the fact partitions that ``landed`` has rows for are
+    replaced.  Dimension members keep their keys and new ones are appended, so
+    the partitions that stay still find their members.  ``trans_id`` goes on
+    after the largest one in use.  What was written is read back and compared
+    (both ways, with multiplicities); the result lists rows per table and
+    partition.
     """
-    tables = star_tables(landed)
-    date = tables["date"].select("date_id", "year", month_number("month").alias("month_number"))
-    fact = lookup_key(
-        tables["fact"],
-        date,
-        ["date_id"],
-        key="date_id",
-        carry={"year": "year", "month_number": "month_number"},
-    )
-    to_write = {**{n: tables[n] for n in TABLE_NAMES if n != "fact"}, "fact": fact}
+    model, source = atm_model("lossless"), landed.select(*FEED_COLUMNS)
     targets = {n: join_path(output_root, n) for n in TABLE_NAMES}
     check_targets(spark, list(targets.values()), mode)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        for n in TABLE_NAMES:
-            write_table(
-                to_write[n],
-                targets[n],
-                "parquet",
-                mode,
-                partition_by=("year", "month_number") if n == "fact" else (),
-            )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    staging = scratch_root(spark, "star-staged")
+
+    def stage(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(join_path(staging, name))
+        return spark.read.parquet(join_path(staging, name))
+
+    def published(name: str) -> DataFrame | None:
+        return spark.read.parquet(targets[name]) if path_exists(spark, targets[name]) else None
+
+    dims = {}
+    for spec in model.dimensions:
+        existing = published(spec.name)
+        added = stage(spec.name, new_members(source, spec, dims, existing))
+        write_table(added, targets[spec.name], "parquet", "append")
+        dims[spec.name] = published(spec.name)
+        if not same_rows(added if existing is None else existing.unionByName(added), dims[spec.name]):
+            raise RuntimeError(f"read-back of {spec.name} differs from what was written")
+
+    months = dims["date"].select("date_id", "year", month_number("month").alias("month_number"))
+    unkeyed = stage("fact-unkeyed", build_fact(source, model.fact, dims, keyed=False))
+    existing = published("fact")
+    top = existing.agg(F.max("trans_id")).collect()[0][0] if existing is not None else None
+    fact = add_surrogate_key(unkeyed, "trans_id", unkeyed.columns).withColumn(
+        "trans_id", F.col("trans_id") + F.lit(0 if top is None else top + 1)
+    )
+    fact = stage(
+        "fact",
+        lookup_key(
+            fact.select(*model.fact.columns),
+            months,
+            ["date_id"],
+            key="date_id",
+            carry={"year": "year", "month_number": "month_number"},
+        ),
+    )
+    # Rows of one month go to few tasks, so a month gets few files; large months are split.
+    write_table(
+        fact.hint("rebalance", "year", "month_number"),
+        targets["fact"],
+        "parquet",
+        mode,
+        partition_by=("year", "month_number"),
+        options={"partitionOverwriteMode": "dynamic"},
+    )
+    written = fact.select(F.col("year").alias("__y"), F.col("month_number").alias("__m")).distinct()
+    in_written = F.col("year").eqNullSafe(F.col("__y")) & F.col("month_number").eqNullSafe(F.col("__m"))
+    back = published("fact").join(F.broadcast(written), in_written, "left_semi")  # one row per month
+    if not same_rows(fact, back.select(*fact.columns)):
+        raise RuntimeError("read-back of fact differs from what was written")
     parts = []
     for n in TABLE_NAMES:
-        back = spark.read.parquet(targets[n])
-        expected = to_write[n]
-        if not same_rows(expected, back.select(*expected.columns)):
-            raise RuntimeError(f"read-back of {n} differs from what was written")
+        back = published(n)
         if n == "fact":
             parts.append(
                 back.groupBy("year", "month_number")

@@ -78,7 +78,7 @@ def distinct_members(landed: DataFrame) -> DataFrame:
 def surrogate_key(landed: DataFrame) -> DataFrame:
     """Card type members with a deterministic dense key."""
     members = landed.select("card_type").distinct().cache()
-    return add_surrogate_key(members, "card_type_id", ["card_type"], layout="auto").select("card_type_id", "card_type")
+    return add_surrogate_key(members, "card_type_id", ["card_type"]).select("card_type_id", "card_type")
 
 
 def date_tuples(landed: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +70,6 @@ class Dimension:
     parents: tuple[Lookup, ...] = ()
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     order: tuple[str, ...] | None = None
-    key_buckets: int = 16
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,6 @@ class Fact:
     lookups: tuple[Lookup, ...]
     columns: tuple[str, ...]
     dedupe: bool = True
-    key_buckets: int = 256
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,18 @@ def build_dimension(
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Distinct members -> parent keys -> derived columns -> surrogate key."""
-    built = built or {}
+    members = dimension_members(source, spec, built or {}, broadcast_max_rows)
+    order = list(spec.order or (list(spec.members) + [p.key_as for p in spec.parents]))
+    return add_surrogate_key(members.cache(), spec.key, order).select(*spec.columns)
+
+
+def dimension_members(
+    source: DataFrame,
+    spec: Dimension,
+    built: Mapping[str, DataFrame],
+    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """A dimension's rows without their own key."""
     members = source.select(*[F.col(src).alias(dst) for dst, src in spec.members.items()]).distinct()
     # Parent lookups keep the member columns (``drops=()`` is implied below).
     members = attach_keys(
@@ -120,10 +131,29 @@ def build_dimension(
     )
     for name, fn in spec.derived.items():
         members = members.withColumn(name, fn())
-    order = list(spec.order or (list(spec.members) + [p.key_as for p in spec.parents]))
-    members = members.cache()
-    keyed = add_surrogate_key(members, spec.key, order, buckets=spec.key_buckets, layout="auto")
-    return keyed.select(*spec.columns)
+    return members
+
+
+def new_members(
+    source: DataFrame,
+    spec: Dimension,
+    built: Mapping[str, DataFrame],
+    existing: DataFrame | None,
+    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Members that ``existing`` lacks, with keys above all of its keys."""
+    cols = [c for c in spec.columns if c != spec.key]
+    members = dimension_members(source, spec, built, broadcast_max_rows).select(*cols)
+    first = 0
+    if existing is not None:
+        # One job gives both the size check and the largest key in use.
+        n, top = existing.agg(F.count(F.lit(1)), F.max(spec.key)).collect()[0]
+        first = 0 if top is None else int(top) + 1
+        known = existing.select(*[F.col(c).alias("__e_" + c) for c in cols])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col("__e_" + c)) for c in cols])
+        members = members.join(F.broadcast(known) if n <= broadcast_max_rows else known, same, "left_anti")
+    keyed = add_surrogate_key(members.cache(), spec.key, cols)
+    return keyed.withColumn(spec.key, F.col(spec.key) + F.lit(first)).select(*spec.columns)
 
 
 def _keeping(lookup: Lookup) -> Lookup:
@@ -179,7 +209,7 @@ def build_fact(
     if spec.key is None or not keyed:
         return rows.select(*[c for c in spec.columns if c != spec.key])
     grain = [c for c in rows.columns]
-    keyed = add_surrogate_key(rows, spec.key, grain, buckets=spec.key_buckets, layout="bucketed")
+    keyed = add_surrogate_key(rows, spec.key, grain, layout="bucketed")
     return keyed.select(*spec.columns)
 
 

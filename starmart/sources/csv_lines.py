@@ -1,9 +1,9 @@
 """Parse uploaded CSV text lines into typed feed rows, with a quarantine.
 
 The uploads arrive as (file_name, line_no, line) rows.  Parsing stays in
-native expressions: a line is split on commas that lie outside double quotes
-(a comma is outside quotes when an even number of quotes follows it), quoted
-fields lose their quotes and a doubled quote inside becomes one quote.
+native expressions: a line is split on commas that lie outside double quotes,
+quoted fields lose their quotes and a doubled quote inside becomes one quote.
+The work is linear in the length of a line, however many quotes it has.
 
 A line is good when no quote is left open, it has exactly the expected
 number of fields, every integer field is empty or an optional minus and
@@ -21,15 +21,14 @@ from pyspark.sql import types as T
 
 from starmart.sources.feed import FEED_FIELDS
 
-# A comma followed by an even number of double quotes up to the end of line.
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+SEPARATOR, ESCAPE = "\n", "\u0001"
 INT_PATTERN = r"^-?[0-9]+$"
 DOUBLE_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def _unquote(x: Column) -> Column:
     quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-    inner = F.regexp_replace(x.substr(F.lit(2), F.length(x) - F.lit(2)), '""', '"')
+    inner = F.replace(x.substr(F.lit(2), F.length(x) - F.lit(2)), F.lit('""'), F.lit('"'))
     v = F.when(quoted, inner).otherwise(x)
     return F.when(v != "", v)
 
@@ -42,10 +41,24 @@ def _bad_number(v: Column, kind: Column) -> Column:
 
 def _split_fields(line: Column) -> Column:
     """Plain comma split for lines without quotes (nearly all), the quote-aware
-    split only for the others."""
-    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
-        F.split(line, SPLIT_OUTSIDE_QUOTES, -1)
+    split only for the others.
+
+    Cut at its quotes, a line has every other piece outside them.  The commas of
+    those pieces become separators; a separator already in the line is escaped.
+    """
+
+    def swap(text: Column, *pairs: tuple[str, str]) -> Column:
+        for old, new in pairs:
+            text = F.replace(text, F.lit(old), F.lit(new))
+        return text
+
+    escaped = swap(line, (ESCAPE, ESCAPE + "a"), (SEPARATOR, ESCAPE + "b"))
+    pieces = F.transform(
+        F.split(escaped, '"', -1), lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", SEPARATOR)).otherwise(p)
     )
+    fields = F.split(F.array_join(pieces, '"'), SEPARATOR, -1)
+    quoted = F.transform(fields, lambda f: swap(f, (ESCAPE + "b", SEPARATOR), (ESCAPE + "a", ESCAPE)))
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.sources.csv_lines import good_rows, parse_lines, quarantine
 from starmart.sources.feed import FEED_FIELDS
-from pyspark.sql import types as T
 
 
 def reference_parse(line: str):
@@ -170,3 +170,12 @@ def test_round_trip_of_generated_records(spark):
                 assert r[name] == want, (name, r[name], want, lines[i])
 
     check()
+
+
+def test_very_long_quoted_lines(spark):
+    """Made-up lines of 100,000 quotes or commas, and one that holds the splitter's own escapes."""
+    fields = [("a", T.StringType()), ("b", T.StringType())]
+    values = ['"' * 50_000, "," * 100_000, "\u0001b,\u0001a\u0001"]
+    lines = [("f", i + 2, '"' + v.replace('"', '""') + '",x') for i, v in enumerate(values)]
+    got = parse_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string"), fields)
+    assert [(r.reason, r.a, r.b) for r in got.orderBy("line_no").collect()] == [(None, v, "x") for v in values]
