@@ -23,7 +23,7 @@ FEMALE_TITLES = ("Mrs.", "Mrs", "Ms.", "Ms", "Frau", "Madame", "Señora", "Го
 # In the order of the pattern's alternatives.
 KINDS = {
     "mail": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
-    "secret": r"AKIA[0-9A-Z]{16}|(?<=password=)\S+|(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])",
+    "secret": r"AKIA[0-9A-Z]{16}|(?<=(?i:password=))\S+|(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{3,4}(?![0-9])",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,5}){2,4}(?![0-9])|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])|(?<![0-9-])[0-9]{3}-[0-9]{3}-[0-9]{4}(?![0-9-])",
@@ -54,7 +54,7 @@ def _identity(entity: Column, kind: Column) -> Column:
     return F.concat(
         kind,
         F.lit(":"),
-        F.when(kind == "mail", F.lower(entity)).when(kind.isin("card", "phone"), F.regexp_replace(entity, "[^0-9]", "")).otherwise(entity),
+        F.when((kind == "mail") | entity.rlike("^[0-9A-Fa-f]{32,64}$"), F.lower(entity)).when(kind.isin("card", "phone"), F.regexp_replace(entity, "[^0-9]", "")).otherwise(entity),
     )
 
 
@@ -68,7 +68,10 @@ def _byte(digest: Column, place: Column) -> Column:
 
 
 def _like(entity: Column, digest: Column) -> Column:
-    """The entity with each digit and ASCII letter replaced by one of its class; formats of one number agree."""
+    """The entity with each digit and ASCII letter replaced by one of its class; formats of one number agree.
+
+    Hex letters are a class of their own in either case, so hex stays hex.
+    """
     characters = F.split(entity, "")
     drawn = F.transform(
         characters,
@@ -79,7 +82,8 @@ def _like(entity: Column, digest: Column) -> Column:
         )
         .when(c.rlike("[a-f]"), F.substring(F.lit("abcdef"), _byte(digest, i % 32) % 6 + 1, F.lit(1)))
         .when(c.rlike("[g-z]"), F.substring(F.lit("ghijklmnopqrstuvwxyz"), _byte(digest, i % 32) % 20 + 1, F.lit(1)))
-        .when(c.rlike("[A-Z]"), F.substring(F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), _byte(digest, i % 32) % 26 + 1, F.lit(1)))
+        .when(c.rlike("[A-F]"), F.substring(F.lit("ABCDEF"), _byte(digest, i % 32) % 6 + 1, F.lit(1)))
+        .when(c.rlike("[G-Z]"), F.substring(F.lit("GHIJKLMNOPQRSTUVWXYZ"), _byte(digest, i % 32) % 20 + 1, F.lit(1)))
         .otherwise(c),
     )
     return F.array_join(drawn, "")
