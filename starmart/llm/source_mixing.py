@@ -6,8 +6,9 @@ is found from histograms: sizes are summed by source and hash bucket, the
 bucket in which the running total crosses the budget is found, and only that
 bucket is split into finer ones, three times over.  Documents are then kept by
 comparing their place with the threshold, so nothing is sorted, and a hot
-source is only ever summed.  What the last crossing document leaves open of the
-budget is filled with the largest single document that fits.
+source is only ever summed.  The document that crosses the budget is left out.
+What it leaves open is filled from the documents beyond it: with the largest one
+that fits, then with all below a new threshold, and so on until none fits.
 
 Sources larger than their target lose documents.  Smaller ones are taken whole,
 and those below the threshold a second time.
@@ -76,22 +77,29 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
     targets = source_targets(sizes, weights, share).checkpoint()
     # What a threshold has to select: the target, or what is missing after taking a source once.
     budget = F.when(F.col("target") < F.col("source_size"), F.col("target")).otherwise(F.col("target") - F.col("source_size"))
-    found = targets.select("source", budget.alias("budget"), F.lit(0).cast("long").alias("threshold"))
-    for level in range(1, LEVELS + 1):
-        found = _refine(sizes, found, LEVEL_BITS * (LEVELS - level))
-    found = _fill(sizes, found)
+    found = _threshold(sizes, targets.select("source", budget.alias("budget")))
+    fillers = _fill(sizes, found).select(F.col("source").alias("from"), F.col("place").alias("filler"))
     plan = targets.join(found, targets["source"].eqNullSafe(found["source"])).select(
-        targets["source"].alias("of"), "source_size", "target", "threshold", "filler"
+        targets["source"].alias("of"), "source_size", "target", "threshold"
     )
     whole = (F.col("target") >= F.col("source_size")).cast("int")
-    chosen = (F.col("place") < F.col("threshold")) | F.coalesce(F.col("filler") == _size_and_place(), F.lit(False))
+    chosen = (F.col("place") < F.col("threshold")) | F.col("filler").isNotNull()
     return (
         sizes.join(plan, sizes["source"].eqNullSafe(plan["of"]))
+        .join(fillers, F.col("source").eqNullSafe(F.col("from")) & (F.col("place") == F.col("filler")), "left")
         .withColumn("times", whole + chosen.cast("int"))
         .select("doc_id", "size", "source_size", "target", "times", (F.col("size") * F.col("times")).alias("taken"))
     )
 
 
+def _threshold(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
+    """The place up to which each source fits its budget, and the budget left there: (source, budget, threshold)."""
+    found = budgets.select("source", "budget", F.lit(0).cast("long").alias("threshold"))
+    for level in range(1, LEVELS + 1):
+        found = _refine(sizes, found, LEVEL_BITS * (LEVELS - level))
+    return found
+
+
 def _refine(sizes: DataFrame, found: DataFrame, shift: int) -> DataFrame:
     """Move each source's threshold up within its boundary bucket by ``LEVEL_BITS`` finer buckets.
 
@@ -124,20 +132,42 @@ def _refine(sizes: DataFrame, found: DataFrame, shift: int) -> DataFrame:
     )
 
 
-def _size_and_place() -> F.Column:
-    """One number that orders documents by size, then place; null for none or 8 million words and more."""
-    packed = F.shiftleft(F.col("size"), LEVEL_BITS * LEVELS) + F.col("place")
-    return F.when(F.col("size").between(1, (1 << (63 - LEVEL_BITS * LEVELS)) - 1), packed)
+def _fitting(sizes: DataFrame, found: DataFrame) -> DataFrame:
+    """What lies beyond each source's threshold and fits its budget: (source, place, size), one row a place."""
+    bound = found.withColumnRenamed("source", "of")
+    beyond = sizes.join(bound, sizes["source"].eqNullSafe(bound["of"])).where(
+        (F.col("place") >= F.col("threshold")) & F.col("size").between(1, F.col("budget"))
+    )
+    # Rows that repeat a document are taken together or not at all.
+    return beyond.groupBy("source", "place", "budget").agg(F.sum("size").alias("size")).where("size <= budget").drop("budget").checkpoint()
 
 
 def _fill(sizes: DataFrame, found: DataFrame) -> DataFrame:
-    """Add the largest document above each source's threshold that fits what is left of its budget."""
-    bound = found.withColumnRenamed("source", "of")
-    fitting = sizes.join(bound, sizes["source"].eqNullSafe(bound["of"])).where(
-        (F.col("place") >= F.col("threshold")) & (F.col("size") <= F.col("budget"))
-    )
-    fillers = fitting.groupBy("of").agg(F.max(_size_and_place()).alias("filler"))
-    return found.join(fillers, found["source"].eqNullSafe(fillers["of"]), "left").select("source", "threshold", "filler")
+    """The places beyond each source's threshold that fill its budget until nothing more fits: (source, place)."""
+    rest = _fitting(sizes, found)
+    taken = rest.select("source", "place").limit(0)
+    # One number that orders places by size; 8 million words and more are left to the threshold.
+    packed = F.when(F.col("size") < 1 << (63 - LEVEL_BITS * LEVELS), F.shiftleft(F.col("size"), LEVEL_BITS * LEVELS) + F.col("place"))
+    while not rest.isEmpty():
+        largest = rest.groupBy("source").agg(F.max(packed).alias("packed")).where("packed IS NOT NULL").select(
+            F.col("source").alias("of"),
+            F.shiftright("packed", LEVEL_BITS * LEVELS).alias("most"),
+            F.col("packed").bitwiseAND((1 << LEVEL_BITS * LEVELS) - 1).alias("at"),
+        ).checkpoint()
+        budgets = found.join(largest, found["source"].eqNullSafe(largest["of"]), "left").select(
+            "source", (F.col("budget") - F.coalesce("most", F.lit(0))).alias("budget")
+        )
+        others = rest.join(largest, rest["source"].eqNullSafe(largest["of"]) & (rest["place"] == largest["at"]), "left_anti")
+        taken = taken.unionByName(largest.select(F.col("of").alias("source"), F.col("at").alias("place")))
+        rest = _fitting(others, budgets.withColumn("threshold", F.lit(0).cast("long")))
+        if rest.isEmpty():
+            break
+        found = _threshold(rest, budgets)
+        bound = found.select(F.col("source").alias("of"), "threshold")
+        below = rest.join(bound, rest["source"].eqNullSafe(bound["of"])).where("place < threshold")
+        taken = taken.unionByName(below.select("source", "place"))
+        rest = _fitting(rest, found)
+    return taken
 
 
 def apply_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, seed: int = 0) -> DataFrame:

@@ -56,6 +56,20 @@ def test_mix_meets_targets(spark):
     assert source_mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_fills_up_beyond_a_long_document(spark):
+    # In each source one document has a third of all words; some of them cross their source's budget.
+    rows = [(s * 1000 + i, "w " * (1000 if i == 0 else 10 + i % 31), None, f"s{s:02d}") for s in range(24) for i in range(81)]
+    out = source_mixing.mix(documents(spark, rows)).toPandas()
+    out["source"] = out["doc_id"] // 1000
+    for _, docs in out.groupby("source"):
+        target, size = docs["target"].iloc[0], docs["source_size"].iloc[0]
+        gap = target - docs["taken"].sum()
+        left = docs[docs["times"] == (target >= size)]
+        assert gap >= 0 and (left["size"] > gap).all()
+        # Only where all short documents together are too few is the source further off.
+        assert gap <= 0.01 * target or len(left) == 1
+
+
 def test_slots_are_even_and_stable(spark):
     shards = [f"s{i}" for i in range(10)]
     before = [shards[i] for i in shard_placement.fill_slots(shards, 10007)]
