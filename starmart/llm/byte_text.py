@@ -5,8 +5,8 @@ bounded size and hash words and word n-grams of a whole block with a handful
 of numpy operations, so no Python loop runs over words.
 
 White space is the ASCII set space, tab, line feed, vertical tab, form feed
-and carriage return; A-Z count as lower case.  Both are safe on UTF-8 bytes,
-because no multi-byte character holds an ASCII byte.
+and carriage return; A-Z count as lower case unless stated otherwise.  Both are
+safe on UTF-8 bytes, because no multi-byte character holds an ASCII byte.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
 _SPAN = 1 << 20  # bytes hashed at once
 _SEED = np.random.default_rng(20170101)
 _BYTE_CODE = _SEED.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_CASED_CODE = _BYTE_CODE.copy()
 _BYTE_CODE[65:91] = _BYTE_CODE[97:123]  # A-Z hash as a-z
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -89,8 +91,11 @@ class Words:
     first: np.ndarray
 
 
-def words(block: Block) -> Words:
-    """The runs of non-space bytes of each text, with a 64-bit hash of the lower-cased word."""
+def words(block: Block, cased: bool = False) -> Words:
+    """The runs of non-space bytes of each text, with a 64-bit hash of the lower-cased word.
+
+    With ``cased``, the word is hashed as it stands.
+    """
     data, n = block.data, len(block.data)
     solid = np.ones(n + 2, bool)
     solid[1:-1] = ~_IS_SPACE[data]
@@ -105,10 +110,10 @@ def words(block: Block) -> Words:
     if len(cut):
         start = np.sort(np.concatenate([start, cut]))
         end = np.sort(np.concatenate([end, cut]))
-    return Words(start, end, _hash_ranges(data, start, end), np.searchsorted(start, block.offsets))
+    return Words(start, end, _hash_ranges(data, start, end, _CASED_CODE if cased else _BYTE_CODE), np.searchsorted(start, block.offsets))
 
 
-def _hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def _hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, code: np.ndarray) -> np.ndarray:
     """Polynomial hash of each byte range; ranges are sorted and do not overlap."""
     out = np.zeros(len(start), np.uint64)
     at = 0
@@ -118,12 +123,12 @@ def _hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
         if stop == at:  # one word longer than a span
             value = np.uint64(0)
             for piece in range(low, int(end[at]), _SPAN):
-                part = _BYTE_CODE[data[piece : min(piece + _SPAN, int(end[at]))]]
+                part = code[data[piece : min(piece + _SPAN, int(end[at]))]]
                 value = mix(np.array([value]))[0] + (part * _POWER[: len(part)]).sum(dtype=np.uint64)
             out[at] = value
             at += 1
             continue
-        part = _BYTE_CODE[data[low : int(end[stop - 1])]]
+        part = code[data[low : int(end[stop - 1])]]
         total = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part * _POWER[: len(part)], out=total[1:])
         a, b = start[at:stop] - low, end[at:stop] - low
@@ -142,3 +147,22 @@ def ngram_hashes(word_hash: np.ndarray, n: int) -> np.ndarray:
         out *= np.uint64(_WORD_BASE)
         out += word_hash[i : i + count]
     return mix(out)
+
+
+def split_words(texts: pa.Array, table: np.ndarray, separator: str | None = None) -> tuple[pa.Array, np.ndarray]:
+    """All words of a text column in order, and the number of the row each stands in.
+
+    ``table`` maps every byte first, so it can lower-case letters or turn
+    punctuation into white space.  With a ``separator``, rows are cut there and
+    each piece counts as a row.  Null counts as empty.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, offsets, data = texts.buffers()
+    mapped = table[np.frombuffer(data, np.uint8)] if data is not None else np.zeros(0, np.uint8)
+    texts = pa.Array.from_buffers(pa.large_string(), len(texts), [None, offsets, pa.py_buffer(mapped)], offset=texts.offset)
+    if separator:
+        texts = pc.list_flatten(pc.split_pattern(texts, separator))
+    found = pc.ascii_split_whitespace(texts)
+    flat, row = pc.list_flatten(found), pc.list_parent_indices(found).to_numpy()
+    real = pc.greater(pc.binary_length(flat), 0)
+    return flat.filter(real), row[real.to_numpy(zero_copy_only=False)]

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_bpe, embedding_dedup, exact_dedup, jaccard_join, language_id, repeated_passages as repeated_passages_, shard_placement, source_mixing, surrogates, toxicity
+from starmart.llm import byte_bpe, collocations, copied_windows, embedding_dedup, exact_dedup, jaccard_join, language_id, repeated_passages as repeated_passages_, shard_placement, source_divergence, source_mixing, surrogates, toxicity
 from starmart.sources.tables import checkpoint_root, read_table
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -92,3 +92,19 @@ def near_copy_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words and more that occur more than once in the documents."""
     return repeated_passages_.find_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def texts_without_copied_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in a repeated window, and a digest of the others."""
+    out = copied_windows.remove_copied(read_table(spark, tables_dir, "documents"))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language among those with 100 places or more."""
+    return collocations.find_collocations(read_table(spark, tables_dir, "documents"))
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each language's sources are apart, and the terms that mark each source."""
+    return source_divergence.audit(read_table(spark, tables_dir, "documents"))
