@@ -26,61 +26,100 @@ from starmart.llm.byte_text import split_words
 from starmart.llm.storage import stored
 
 UNIT = 10**9
-# Runs of letters: ASCII ones and all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BATCH_BYTES = 32 << 20
 _CELLS = 1 << 21  # of one matrix of terms and sources
 _AS_IS = np.arange(256, dtype=np.uint8)
+# Terms are runs of letters: ASCII ones, in lower case, and all characters beyond ASCII.
+_LETTERS = np.where((_AS_IS >= 128) | ((_AS_IS >= 97) & (_AS_IS <= 122)), _AS_IS, 32).astype(np.uint8)
+_LETTERS[65:91] = _LETTERS[97:123]
 
 
-def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per source and chunk: occurrences, documents, and the first and the last of these."""
+def _merged(key: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that sorts by key, where each key starts in it, and the sum of ``n`` per key."""
+    order = np.argsort(key, kind="stable")
+    start = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0]))
+    return order, start, np.add.reduceat(n[order], start)
+
+
+def _lists(row: np.ndarray, rows: int, values: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """One list per row; ``row`` is sorted."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows + 1)), pa.int32()), pa.array(values, kind))
+
+
+def _count_chunks(sources: dict[str, list[str]]):
+    """Per chunk: its documents, the first and the last of these, and its occurrences by source (number in the lang's list)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in pc.unique(batch.column("lang")):
+                own = batch.filter(pc.equal(batch.column("lang"), lang))
+                size = np.cumsum(pc.binary_length(own.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+                cuts = np.flatnonzero(np.diff(size // _BATCH_BYTES)) + 1
+                names = sources[lang.as_py()]
+                for a, b in zip([0, *cuts], [*cuts, own.num_rows]):
+                    part = own.slice(a, b - a)
+                    found, row = split_words(part.column("text"), _AS_IS)
+                    if not len(found):
+                        continue
+                    coded = found.dictionary_encode()
+                    width = len(coded.dictionary)
+                    in_doc, n = np.unique(row * width + coded.indices.to_numpy(), return_counts=True)
+                    doc, chunk = in_doc // width, in_doc % width
+                    source = pc.index_in(part.column("source"), pa.array(names, pa.string())).to_numpy().astype(np.int64)
+                    key = chunk * len(names) + source[doc]
+                    order, start, total = _merged(key, n)
+                    docs, key, ids = np.bincount(chunk), key[order[start]], part.column("doc").to_numpy()[doc[order]]
+                    end = np.cumsum(docs)
+                    yield pa.record_batch(
+                        [pa.repeat(lang, width), coded.dictionary.cast(pa.string()), pa.array(docs), pa.array(ids[end - docs]), pa.array(ids[end - 1]),
+                         _lists(key // len(names), width, key % len(names), pa.int32()), _lists(key // len(names), width, total, pa.int64())],
+                        ["lang", "chunk", "docs", "first", "last", "sources", "n"],
+                    )
+
+    return run
+
+
+def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of each chunk, added up, for each of its terms.  Rows come sorted by chunk and lang."""
     for batch in batches:
-        size = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
-        cuts = np.flatnonzero(np.diff(size // _BATCH_BYTES)) + 1
-        for first, last in zip([0, *cuts], [*cuts, batch.num_rows]):
-            part = batch.slice(first, last - first)
-            found, row = split_words(part.column("text"), _AS_IS)
-            if not len(found):
-                continue
-            coded = found.dictionary_encode()
-            width = len(coded.dictionary)
-            # Rows with equal lang and source are one group.
-            lang, source = (part.column(c).dictionary_encode() for c in ("lang", "source"))
-            group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
-            in_doc, n = np.unique(row * width + coded.indices.to_numpy(), return_counts=True)
-            doc, chunk = in_doc // width, in_doc % width
-            key = group[doc] * width + chunk
-            order = np.argsort(key, kind="stable")
-            key, doc, n = key[order], doc[order], n[order]
-            start = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            end = np.append(start[1:], len(key))
-            of, ids = doc[start], part.column("doc").to_numpy()
-            columns = [part.column("lang").take(pa.array(of)), part.column("source").take(pa.array(of)), coded.dictionary.take(pa.array(key[start] % width)).cast(pa.string())]
-            columns += [pa.array(c) for c in (np.add.reduceat(n, start), end - start, ids[of], ids[doc[end - 1]])]
-            yield pa.record_batch(columns, ["lang", "source", "chunk", "n", "docs", "first", "last"])
+        if not batch.num_rows:
+            continue
+        chunk, lang = (batch.column(c).dictionary_encode() for c in ("chunk", "lang"))
+        code = chunk.indices.to_numpy()
+        new = np.concatenate([[True], (np.diff(code) != 0) | (np.diff(lang.indices.to_numpy()) != 0)])
+        start, run = np.flatnonzero(new), np.cumsum(new) - 1
+        docs, first, last = (f.reduceat(batch.column(c).to_numpy(), start) for f, c in ((np.add, "docs"), (np.minimum, "first"), (np.maximum, "last")))
+        source = batch.column("sources").flatten().to_numpy().astype(np.int64)
+        width = int(source.max()) + 1
+        key = np.repeat(run, batch.column("sources").value_lengths().to_numpy()) * width + source
+        order, at, total = _merged(key, batch.column("n").flatten().to_numpy())
+        key = key[order[at]]
+        # Each distinct chunk is taken apart once; its terms then go to its rows.
+        terms, of = split_words(chunk.dictionary, _LETTERS)
+        begin = np.searchsorted(of, np.arange(len(chunk.dictionary) + 1))
+        n_terms = np.diff(begin)[code[start]]
+        row = np.repeat(np.arange(len(start)), n_terms)
+        term = np.repeat(begin[code[start]] - np.cumsum(n_terms) + n_terms, n_terms) + np.arange(len(row))
+        columns = [batch.column("lang").take(pa.array(start[row])), terms.take(pa.array(term)).cast(pa.string())]
+        columns += [pa.array(c[row]) for c in (docs, first, last)]
+        columns += [_lists(key // width, len(start), v, k).take(pa.array(row)) for v, k in ((key % width, pa.int32()), (total, pa.int64()))]
+        yield pa.record_batch(columns, ["lang", "term", "docs", "first", "last", "sources", "n"])
 
 
 def _named(docs: DataFrame) -> DataFrame:
     return docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")], "text")
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
+def term_counts(docs: DataFrame, sources: dict[str, list[str]]) -> DataFrame:
     """Occurrences of each term by source: (lang, term, counts), ``counts`` an array of (source, n).
 
-    Only terms in at least three documents of the language are listed.
+    Sources are numbered as in the lang's list in ``sources``.  Only terms in at
+    least three documents of the language are listed.
     """
+    counts = "docs long, first long, last long, sources array<int>, n array<long>"
     rows = _named(docs).withColumn("doc", F.monotonically_increasing_id())
-    chunks = (
-        rows.mapInArrow(_count_chunks, "lang string, source string, chunk string, n long, docs long, first long, last long")
-        .repartition("chunk")
-        .groupBy("chunk", "lang", "source")
-        .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last"))
-    )
-    apart = F.explode(F.regexp_extract_all(F.translate("chunk", _UPPER, _LOWER), F.lit(TERM), F.lit(0)))
-    terms = chunks.select("chunk").distinct().select("chunk", apart.alias("term")).groupBy("chunk", "term").agg(F.count(F.lit(1)).alias("times"))
-    found = stored(chunks.join(terms, "chunk").select("lang", "source", "term", (F.col("n") * F.col("times")).alias("n"), "docs", "first", "last"), "terms")
+    chunks = rows.mapInArrow(_count_chunks(sources), f"lang string, chunk string, {counts}").repartition("chunk").sortWithinPartitions("chunk", "lang")
+    found = stored(chunks.mapInArrow(_take_apart, f"lang string, term string, {counts}"), "terms")
     # Of a chunk in one or two documents, the first and the last are all.
     seen = F.when(F.col("docs") < 3, F.array_distinct(F.array("first", "last"))).otherwise(F.array(F.lit(None).cast("long")))
     kept = (
@@ -89,8 +128,9 @@ def term_counts(docs: DataFrame) -> DataFrame:
         .agg(F.max("docs").alias("docs"), F.count_distinct("doc").alias("others"))
         .where("docs > 2 or others > 2")
     )
-    counts = found.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
-    return counts.join(kept.select("lang", "term"), ["lang", "term"]).groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("counts"))
+    each = found.select("lang", "term", F.explode(F.arrays_zip("sources", "n")).alias("c")).select("lang", "term", F.col("c.sources").alias("source"), "c.n")
+    summed = each.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
+    return summed.join(kept.select("lang", "term"), ["lang", "term"]).groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("counts"))
 
 
 def _share(count: np.ndarray, total, terms: int) -> np.ndarray:
@@ -122,8 +162,7 @@ def _compare(groups: dict[str, tuple[list[str], np.ndarray, int]], top: int):
                     part = own.slice(a, step)
                     cells = part.column("counts")
                     matrix = np.zeros((part.num_rows, len(sources)), np.int64)
-                    source = pc.index_in(cells.flatten().field("source"), names).to_numpy()
-                    matrix[pc.list_parent_indices(cells).to_numpy(), source] = cells.flatten().field("n").to_numpy()
+                    matrix[pc.list_parent_indices(cells).to_numpy(), cells.flatten().field("source").to_numpy()] = cells.flatten().field("n").to_numpy()
                     between, alone = divergences(matrix, totals, terms)
                     i, j = np.nonzero(~np.eye(len(sources), dtype=bool))
                     yield _rows(lang, names.take(pa.array(i)), "pair", names.take(pa.array(j)), between[i, j])
@@ -156,21 +195,21 @@ def audit(docs: DataFrame, top: int = 200) -> DataFrame:
     in three documents, pairs have the value 0.  Equal values are ranked by item.  An
     empty table gives an empty result.
     """
-    counts = stored(term_counts(docs), "counts")
-    sums = counts.select("lang", F.explode("counts").alias("c")).groupBy("lang", F.col("c.source").alias("source")).agg(F.sum("c.n").alias("total"))
-    sizes = counts.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
-    every = _named(docs).select("lang", "source").distinct()
-    sources = stored(every.join(sums, ["lang", "source"], "left").join(sizes, "lang", "left").fillna(0), "sources")
+    every = stored(_named(docs).select("lang", "source").distinct(), "sources")
     # The result holds a row for each two sources, so their list is small beside it.
-    groups: dict[str, tuple[list[str], list[int], int]] = {}
-    for row in sources.toLocalIterator():
-        names, totals, _ = groups.setdefault(row["lang"], ([], [], row["terms"]))
-        names.append(row["source"])
-        totals.append(row["total"])
-    known = {lang: (names, np.array(totals), terms) for lang, (names, totals, terms) in groups.items()}
+    sources: dict[str, list[str]] = {}
+    for row in every.sort("lang", "source").toLocalIterator():
+        sources.setdefault(row["lang"], []).append(row["source"])
+    counts = stored(term_counts(docs, sources), "counts")
+    known = {lang: (names, np.zeros(len(names), np.int64), 0) for lang, names in sources.items()}
+    sums = counts.select("lang", F.explode("counts").alias("c")).groupBy("lang", "c.source").agg(F.sum("c.n").alias("total"))
+    for row in sums.toLocalIterator():
+        known[row["lang"]][1][row["source"]] = row["total"]
+    for row in counts.groupBy("lang").count().toLocalIterator():
+        known[row["lang"]] = (*known[row["lang"]][:2], row["count"])
     found = stored(counts.mapInArrow(_compare(known, top), "lang string, source string, part string, item string, value long"), "divergence")
-    others = sources.select("lang", F.col("source").alias("item"))
+    others = every.select("lang", F.col("source").alias("item"))
     sums = found.where("part = 'pair'").groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
-    pairs = sources.select("lang", "source", F.lit("pair").alias("part")).join(others, "lang").where("source != item")
+    pairs = every.select("lang", "source", F.lit("pair").alias("part")).join(others, "lang").where("source != item")
     pairs = pairs.join(sums, ["lang", "source", "part", "item"], "left").fillna(0, ["value"])
     return _ranked(pairs).unionByName(_ranked(found.where("part = 'term'")).where(F.col("rank") <= top))
