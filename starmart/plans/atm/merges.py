@@ -40,6 +40,11 @@ def _new_keys(new: DataFrame, existing: DataFrame, key: str, order: list[str]) -
     return keyed.withColumn(key, top + F.lit(1) + F.col("__rank")).drop("__rank")
 
 
+def add_new_members(seen: DataFrame, existing: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Rows of ``seen`` that ``existing`` lacks, with keys above its own."""
+    return _new_keys(_unmatched(seen, existing, cols), existing, key, cols)
+
+
 def feed_sites(landed: DataFrame) -> DataFrame:
     """Distinct feed sites in warehouse form (coordinates rounded half up to 3 decimals)."""
     return landed.select(

@@ -6,7 +6,7 @@ take a Spark session and a folder of Parquet tables (``atm_txn.parquet``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,36 +60,29 @@ def fact_transactions(landed: DataFrame, preset: str = "lossless") -> DataFrame:
     return star_tables(landed, preset)["fact"]
 
 
-def full_date_compat(
-    landed: DataFrame,
-    source_tz: str = "Asia/Kolkata",
-    target_tz: str = "UTC",
-    on_bad_month: str = "empty",
-) -> DataFrame:
-    """Timestamp text per distinct (year, month, day, hour) as earlier loads made it.
-
-    Out-of-range days and hours roll over, and the local time is read in
-    ``source_tz`` and rendered in ``target_tz``.  A tuple with a null year,
-    day or hour gives null.  A complete tuple whose month is null or not a
-    full English month name made those loads fail: with
-    ``on_bad_month='raise'`` the query raises, with ``'empty'`` it returns no
-    rows at all.
+def compat_full_date(source_tz: str = "Asia/Kolkata", target_tz: str = "UTC") -> tuple[Column, Column]:
+    """Timestamp text of the feed's date parts as earlier loads made it, and whether the parts stopped those loads.
+
+    Out-of-range days and hours roll over, and the local time is read in ``source_tz``
+    and rendered in ``target_tz``.  A null year, day or hour gives null.  With all three, a
+    month that is null or not a full English name made a load fail; its text is null here.
     """
-    if on_bad_month not in ("empty", "raise"):
-        raise ValueError("on_bad_month must be 'empty' or 'raise'")
-    parts = landed.select("year", "month", "day", "hour").distinct()
-    m = month_number("month")
+    month = month_number("month")
     complete = F.col("year").isNotNull() & F.col("day").isNotNull() & F.col("hour").isNotNull()
-    bad = complete & m.isNull()
-    text = format_hour(shift_zone(lenient_local_time("year", m, "day", "hour"), source_tz, target_tz))
-    value = F.when(complete, text)
-    if on_bad_month == "raise":
-        value = F.when(bad, F.raise_error(F.lit("unknown month name in a complete date tuple"))).otherwise(value)
-        return parts.select("year", "month", "day", "hour", value.cast("string").alias("full_date"))
-    failed = parts.where(bad).limit(1).select(F.lit(1).alias("__failed"))
-    return parts.join(failed, how="left_anti").select(
-        "year", "month", "day", "hour", value.cast("string").alias("full_date")
-    )
+    text = format_hour(shift_zone(lenient_local_time("year", month, "day", "hour"), source_tz, target_tz))
+    return F.when(complete & month.isNotNull(), text).cast("string"), complete & month.isNull()
+
+
+def full_date_compat(landed: DataFrame, source_tz: str = "Asia/Kolkata", target_tz: str = "UTC", strict: bool = False) -> DataFrame:
+    """:func:`compat_full_date` per distinct (year, month, day, hour), as full_date and aborts_load.
+
+    With ``strict`` the query fails, as those loads did, if any tuple aborts the load.
+    """
+    text, aborts = compat_full_date(source_tz, target_tz)
+    if strict:
+        text = F.when(aborts, F.raise_error(F.lit("unknown month name in a complete date tuple"))).otherwise(text).cast("string")
+    parts = landed.select("year", "month", "day", "hour").distinct()
+    return parts.select("*", text.alias("full_date"), aborts.alias("aborts_load"))
 
 
 LOAD_COUNTS_SCHEMA = T.StructType(

@@ -72,43 +72,78 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def parse_lines(lines: DataFrame, fields: list[tuple[str, T.DataType]] | None = None) -> DataFrame:
-    """Every data line with its parse outcome.
+def _kinds(fields: list[tuple[str, T.DataType]]) -> Column:
+    """For each field whether it holds an integer (i), a double (d) or text (s)."""
+    return F.array(*[F.lit("i" if isinstance(t, T.IntegerType) else "d" if isinstance(t, T.DoubleType) else "s") for _, t in fields])
 
-    Returns file_name, line_no, line, reason (null for good lines) and the
-    typed fields (null for bad lines).  Per-field work is expressed with
-    higher-order array functions, so the plan's size does not grow with the
-    number of fields.
-    """
-    fields = fields or FEED_FIELDS
-    n = len(fields)
-    kinds = F.array(
-        *[
-            F.lit("i" if isinstance(t, T.IntegerType) else "d" if isinstance(t, T.DoubleType) else "s")
-            for _, t in fields
-        ]
-    )
+
+def _cut_lines(lines: DataFrame) -> DataFrame:
+    """Data lines with their unquoted fields (``__v``) and whether a quote is left open (``__open``)."""
     body = spread(lines.where(F.col("line_no") != 1)).withColumn("__l", F.regexp_replace("line", "\r\\z", ""))
     body = body.where(F.col("__l") != "")
     quotes = F.length("__l") - F.length(F.regexp_replace("__l", '"', ""))
-    body = body.select(
+    return body.select(
         "file_name",
         "line_no",
         "line",
         ((quotes % 2) == 1).alias("__open"),
         F.transform(_split_fields(F.col("__l")), _unquote).alias("__v"),
     )
+
+
+def _judged(body: DataFrame, fields: list[tuple[str, T.DataType]]) -> DataFrame:
+    """The first rule each line breaks (``reason``), and the typed fields of those that break none."""
     reason = (
         F.when(F.col("__open"), "open_quote")
-        .when(F.size("__v") != n, "field_count")
-        .when(F.exists(F.zip_with(F.col("__v"), kinds, _bad_number), lambda b: b), "bad_number")
+        .when(F.size("__v") != len(fields), "field_count")
+        .when(F.exists(F.zip_with(F.col("__v"), _kinds(fields), _bad_number), lambda b: b), "bad_number")
     )
+    kept = [c for c in body.columns if not c.startswith("__")]
     body = body.withColumn("reason", reason)
-    typed = [
-        F.when(F.col("reason").isNull(), F.get(F.col("__v"), i).cast(t)).alias(name)
-        for i, (name, t) in enumerate(fields)
-    ]
-    return body.select("file_name", "line_no", "line", "reason", *typed)
+    typed = [F.when(F.col("reason").isNull(), F.get(F.col("__v"), i).cast(t)).alias(name) for i, (name, t) in enumerate(fields)]
+    return body.select(*kept, "reason", *typed)
+
+
+def parse_lines(lines: DataFrame, fields: list[tuple[str, T.DataType]] | None = None) -> DataFrame:
+    """Every data line with its parse outcome.
+
+    Returns file_name, line_no, line, reason (null for good lines) and the
+    typed fields (null for bad lines).  Per-field work is expressed with
+    higher-order array functions, so the plan's size does not grow with the
+    number of fields.
+    """
+    return _judged(_cut_lines(lines), fields or FEED_FIELDS)
+
+
+def repair_lines(lines: DataFrame, free_text: str, fields: list[tuple[str, T.DataType]] | None = None) -> DataFrame:
+    """Every quarantined line after the repairs whose outcome is certain.
+
+    * ``comma``: a line with too many fields had unquoted commas in ``free_text``, the
+      one field that holds sentences.  The surplus fields are joined to it again.
+    * ``decimal``: an integer written with a point and zeros (``24.0``) is that integer.
+
+    Returns file_name, line_no, line, reason (what is still wrong, null for repaired
+    lines), repair (``comma``, ``decimal`` or ``both``) and the typed fields.  Lines with
+    an open quote or too few fields stay as they are.
+    """
+    fields = fields or FEED_FIELDS
+    at = [name for name, _ in fields].index(free_text)
+    v, surplus = F.col("__v"), F.size("__v") - len(fields)
+    text = F.array_join(F.transform(F.slice(v, F.lit(at + 1), surplus + 1), lambda f: F.coalesce(f, F.lit(""))), ",")
+    joined = F.concat(F.slice(v, 1, at), F.array(text), F.slice(v, F.lit(at + 2) + surplus, F.lit(len(fields) - at - 1)))
+    whole = r"^(-?[0-9]+)\.0+$"
+    zeros = lambda f, kind: (kind == "i") & f.rlike(whole)
+    mended = F.zip_with("__v", _kinds(fields), lambda f, kind: F.when(zeros(f, kind), F.regexp_extract(f, whole, 1)).otherwise(f))
+    body = _cut_lines(lines)
+    body = (
+        body.withColumn("__comma", (surplus > 0) & ~F.col("__open"))
+        .withColumn("__v", F.when(F.col("__comma"), joined).otherwise(v))
+        .withColumn("__decimal", (F.size("__v") == len(fields)) & F.exists(F.zip_with("__v", _kinds(fields), zeros), lambda b: F.coalesce(b, F.lit(False))))
+        .withColumn("__v", F.when(F.col("__decimal"), mended).otherwise(v))
+    )
+    repair = F.when(F.col("__comma") & F.col("__decimal"), "both").when(F.col("__comma"), "comma").when(F.col("__decimal"), "decimal")
+    # A good line needs neither repair, so what breaks no rule without one was never quarantined.
+    return _judged(body.withColumn("repair", repair), fields).where("repair is not null or reason is not null")
 
 
 def good_rows(parsed: DataFrame, fields: list[tuple[str, T.DataType]] | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["atm_txn", "feed_lines", "wh_location", "wh_atm", "wh_card_type", "orders", "customer", "nation"]
+TABLES = ["atm_txn", "feed_lines", "wh_location", "wh_atm", "wh_card_type", "wh_date", "wh_fact", "fx_rate", "machine_register", "orders", "customer", "nation"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

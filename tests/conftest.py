@@ -40,6 +40,13 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "4g")
+        # Hundreds of tests share the session, so it must not keep the plans of all their queries.
+        .config("spark.sql.ui.retainedExecutions", "5")
+        .config("spark.ui.retainedJobs", "20")
+        .config("spark.ui.retainedStages", "20")
+        .config("spark.ui.retainedTasks", "1000")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
@@ -49,6 +56,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def released(request):
+    """Drop what a test cached, so that later tests have the memory and the disk."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)

@@ -54,13 +54,16 @@ def test_full_date_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", prev)
 
 
-def test_full_date_compat_fails_on_unknown_month(spark):
-    good = landed(spark, [row()])
-    assert full_date_compat(good).collect()[0]["full_date"] == "2016-12-31 18:30:00"
-    bad = landed(spark, [row(), row(month="Jan", day=2)])
-    assert full_date_compat(bad).count() == 0
-    with pytest.raises(Exception):
-        full_date_compat(bad, on_bad_month="raise").collect()
-    # A null hour hides a bad month from the check.
-    hidden = landed(spark, [row(), row(month="Jan", hour=None)])
-    assert full_date_compat(hidden).count() == 2
+def test_full_date_compat_marks_what_aborts_a_load(spark):
+    rows = [row(), row(day=31, month="APRIL"), row(month="Jan", day=2), row(month=None), row(month="Jan", hour=None)]
+    out = {(r.month, r.day, r.hour): (r.full_date, r.aborts_load) for r in full_date_compat(landed(spark, rows)).collect()}
+    assert out == {
+        ("January", 1, 0): ("2016-12-31 18:30:00", False),
+        ("APRIL", 31, 0): ("2017-04-30 18:30:00", False),
+        ("Jan", 2, 0): (None, True),
+        (None, 1, 0): (None, True),
+        ("Jan", 1, None): (None, False),  # a null hour hides the bad month
+    }
+    assert full_date_compat(landed(spark, rows[:2]), strict=True).count() == 2
+    with pytest.raises(Exception, match="unknown month name"):
+        full_date_compat(landed(spark, rows), strict=True).collect()

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import landed, row
+from starmart.export import connection_properties
 from starmart.plans.atm.star_jobs import star_tables
-from starmart.plans.atm.warehouse import CONTRACTS, conformed_tables, conform_fact
+from starmart.plans.atm.warehouse import CONTRACTS, conform_fact, conformed_tables, warehouse_export
 from starmart.plans.warehouse import (
     ExportRefused,
     check_column_limits,
@@ -72,21 +73,42 @@ def test_conform_fact_types(spark):
 
 def test_jdbc_round_trip_and_refusals(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
-    star = star_tables(_clean(spark))
-    conf = conformed_tables(star)
-    out = {r.table_name: (r.load_order, r.rows_written) for r in export_jdbc(spark, conf, star, CONTRACTS, url, DERBY, varchar_text=False).collect()}
-    assert out == {"location": (1, 2), "atm": (2, 2), "date": (3, 2), "card_type": (4, 2), "fact": (5, 3)}
+    load = lambda: warehouse_export(spark, _clean(spark), url, DERBY, varchar_text=False)
+    out = {r.table_name: (r.load_order, r.rows_written, r.rows_rejected) for r in load().collect()}
+    assert out == {"location": (1, 2, 0), "atm": (2, 2, 0), "date": (3, 2, 0), "card_type": (4, 2, 0), "fact": (5, 3, 0)}
     back = spark.read.jdbc(url, '"fact"', properties=DERBY)
     assert back.count() == 3 and "weather_loc_id" in [c.lower() for c in back.columns]
     # A second load into the now non-empty warehouse is refused before any write.
     with pytest.raises(ExportRefused):
-        export_jdbc(spark, conf, star, CONTRACTS, url, DERBY, varchar_text=False)
+        load()
     assert jdbc_row_count(spark, url, "fact", DERBY) == 3
 
 
-def test_jdbc_refuses_on_findings(spark):
+def test_unfit_rows_and_their_children_are_set_aside(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
-    star = star_tables(landed(spark, [row(card_type="C" * 21)]))
+    rows = [row(), row(card_type="C" * 21), row(hour=3, message_code=1, message_text="x" * 256), row(atm_id=2, atm_location="S" * 51)]
+    out = warehouse_export(spark, landed(spark, rows), url, DERBY, varchar_text=False).collect()
+    assert [(r.table_name, r.rows_written, r.rows_rejected) for r in out] == [
+        ("location", 1, 1), ("atm", 1, 1), ("date", 2, 0), ("card_type", 1, 1), ("fact", 1, 3)
+    ]
+    kept = {r.reject_reason: r for r in spark.read.jdbc(url, '"fact_rejected"', properties=DERBY).collect()}
+    assert set(kept) == {"message_text breaks its limit", "its atm was rejected", "its card_type was rejected"}
+    assert len(kept["message_text breaks its limit"].message_text) == 256
+
+
+def test_jdbc_refuses_broken_keys(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    star = star_tables(_clean(spark)) | {}
+    star["location"] = star["location"].unionByName(star["location"])
     with pytest.raises(ExportRefused):
-        export_jdbc(spark, conformed_tables(star), star, CONTRACTS, url, DERBY, varchar_text=False)
+        export_jdbc(spark, star, conformed_tables, CONTRACTS, url, DERBY, varchar_text=False)
     assert jdbc_row_count(spark, url, "location", DERBY) is None
+
+
+def test_connection_properties(tmp_path, monkeypatch):
+    # Made-up credentials.
+    file = tmp_path / "warehouse.properties"
+    file.write_text("# login\nuser = loader\npassword=a=b\n")
+    assert connection_properties(str(file)) == {"user": "loader", "password": "a=b"}
+    monkeypatch.setenv("WAREHOUSE_USER", "other")
+    assert connection_properties(None)["user"] == "other"
