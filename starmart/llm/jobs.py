@@ -8,6 +8,7 @@ the others, so that accuracy can be measured on rows no model has seen.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,13 +75,14 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def private_data_replaced(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:
+def private_data_replaced(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
     """Every document with personal data replaced by surrogates.
 
-    Pass a secret ``key`` for data that leaves the house.
+    With the same secret ``key``, another run gives the same surrogates.  Without one, a
+    random key is used and forgotten, so nobody can retrace them.
     """
     checkpoint_root(spark)
-    return surrogates.replace_entities(read_table(spark, tables_dir, "documents"), key)
+    return surrogates.replace_entities(read_table(spark, tables_dir, "documents"), key or secrets.token_hex(32))
 
 
 def near_copy_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ title shows and the script of the name.
 
 Two entities must not share a surrogate.  The distinct entities are checked
 for that, and the later one of a clash is derived anew until no clash is left.
-Everything is done by built-in expressions.
+Where the form leaves nothing to replace, or too few values for all entities of that
+form, a surrogate is plain letters instead.  Everything is done by built-in expressions.
 """
 
 from __future__ import annotations
@@ -32,7 +33,10 @@ KINDS = {
 # No entity starts inside a word, which spares most positions the alternatives.
 PATTERN = r"(?<![\p{L}0-9._%-])(?:" + "|".join(KINDS.values()) + ")"
 # A text without any of these characters or titles has no entity.
-HINT = "[0-9@=]|(?:" + "|".join(t.replace(".", "") for t in MALE_TITLES + FEMALE_TITLES) + ")"
+HINT = "[0-9@=]|AKIA|(?:" + "|".join(t.replace(".", "") for t in MALE_TITLES + FEMALE_TITLES) + ")"
+
+# So many surrogates of an entity's own form are tried before its form is given up.
+ATTEMPTS = 6
 
 MALE_NAMES = ("Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Ivan", "Leon", "Marco", "Noah", "Oscar", "Paul", "Simon", "Tomas", "Victor", "Walter")
 FEMALE_NAMES = ("Alma", "Bella", "Clara", "Diana", "Elena", "Flora", "Greta", "Helena", "Irene", "Julia", "Laura", "Maria", "Nora", "Olga", "Paula", "Vera")
@@ -54,7 +58,10 @@ def _identity(entity: Column, kind: Column) -> Column:
     return F.concat(
         kind,
         F.lit(":"),
-        F.when((kind == "mail") | entity.rlike("^[0-9A-Fa-f]{32,64}$"), F.lower(entity)).when(kind.isin("card", "phone"), F.regexp_replace(entity, "[^0-9]", "")).otherwise(entity),
+        F.when((kind == "mail") | entity.rlike("^[0-9A-Fa-f]{32,64}$"), F.lower(entity)).when(kind.isin("card", "phone"), F.regexp_replace(entity, "[^0-9]", ""))
+        # A title is the same with and without its full stop.
+        .when(kind == "name", F.regexp_replace(entity, r"^(\p{L}+)\.", "$1"))
+        .otherwise(entity),
     )
 
 
@@ -115,8 +122,10 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     named = entities.withColumn("kind", _kind(entity)).withColumn("identity", _identity(entity, kind))
     drawn = named.withColumn("digest", F.sha2(F.concat_ws("\x00", F.lit(key), F.col("attempt").cast("string"), "identity").cast("binary"), 256))
     parts = drawn.withColumn("like", _like(entity, digest)).withColumn("male", title.isin(*MALE_TITLES)).withColumn("cyrillic", entity.rlike(r"\p{IsCyrillic}"))
-    country = F.regexp_extract(entity, r"^\+[0-9]+", 0)
-    made = (
+    # Where a country code ends shows in some formats only, so its first digit is all that stays.
+    country = F.regexp_extract(entity, r"^\+[0-9]", 0)
+    plain = F.translate(F.substring(digest, 1, 16), "0123456789", "ghijklmnop")
+    formed = (
         F.when(kind == "mail", F.concat(F.translate(F.substring(digest, 1, 12), "0123456789", "ghijklmnop"), F.lit("@mail.example.org")))
         .when(kind == "address", F.concat_ws(".", F.lit("10"), *[_byte(digest, F.lit(i)).cast("string") for i in range(3)]))
         .when(kind == "card", _with_checksum(F.concat(F.substring(entity, 1, 1), F.substring("like", F.lit(2), F.length("like")))))
@@ -124,6 +133,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
         .when(kind == "name", F.when(F.size(F.split(entity, " ")) > 2, F.concat_ws(" ", title, first, last)).otherwise(F.concat_ws(" ", title, last)))
         .otherwise(F.col("like"))
     )
+    made = F.when((F.col("attempt") >= ATTEMPTS) | (formed == entity) & ~entity.rlike("[0-9A-Za-z]"), plain).otherwise(formed)
     return parts.withColumn("made", made).drop("digest", "like", "male", "cyrillic")
 
 
