@@ -31,12 +31,13 @@ are those of all links.  Each comparison is exact, on the full sets.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.byte_text import blocks, mix
@@ -167,14 +168,27 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     Similar sets share one even among the few that either may lack in the other
     and one more.  A set with more shingles of its own than that is in no list.
     """
+    mine = Window.partitionBy("id")
     lists = (
         sets.mapInArrow(_single, "signature long, id long, size long")
         .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("signature")))
-        .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("n", "signature")))
+        # Shingles of one set only are its rarest; their number is all that is needed of them.
+        .where("n > 1")
+        .withColumn("alone", F.col("size") - F.count(F.lit(1)).over(mine))
+        .withColumn("place", F.col("alone") + F.row_number().over(mine.orderBy("n", "signature")))
         .where(F.col("place") <= F.floor(F.col("size") * (100 - PERCENT) / 100) + 1)
     )
     as_smaller = F.col("place") <= F.floor(F.col("size") * (100 - PERCENT) / (100 + PERCENT)) + 1
-    return lists.where("n > 1").select("signature", "id", "size", as_smaller.alias("as_smaller"))
+    return lists.select("signature", "id", "size", as_smaller.alias("as_smaller"))
+
+
+def _forget_old_rounds(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints of rounds that nothing refers to any more.
+
+    It does so when the JVM collects its garbage, which a driver with memory to spare may not do for long.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,6 +238,7 @@ def link(docs: DataFrame) -> DataFrame:
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     sets = texts.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary").checkpoint()
 
+    _forget_old_rounds(spark)
     component = _join_up(shared, sets)
     named = classes.join(component, "id", "left").select("key", F.coalesce("component", "id").alias("component_id"))
     return profile.join(named, "key", "left").select(
@@ -260,6 +275,7 @@ def _join_up(shared: DataFrame, sets: DataFrame) -> DataFrame:
         )
         if lists.isEmpty():
             return component
+        _forget_old_rounds(shared.sparkSession)
         first = lists.where(F.col("place") <= leaders).select(
             "signature", *[F.col(c).alias(f"{c}_a") for c in ("id", "size", "as_smaller", "component", "place")]
         )
