@@ -156,10 +156,12 @@ def publish_partitioned(
     dims = {}
     for spec in model.dimensions:
         existing = published(spec.name)
+        top = None if existing is None else existing.agg(F.max(spec.key)).head()[0]
         added = stage(spec.name, new_members(source, spec, dims, existing))
         write_table(added, targets[spec.name], "parquet", "append")
         dims[spec.name] = published(spec.name)
-        if not same_rows(added if existing is None else existing.unionByName(added), dims[spec.name]):
+        # Earlier files stay as they are, and new keys lie above theirs.
+        if not same_rows(added, dims[spec.name] if top is None else dims[spec.name].where(F.col(spec.key) > top)):
             raise RuntimeError(f"read-back of {spec.name} differs from what was written")
 
     months = dims["date"].select("date_id", "year", month_number("month").alias("month_number"))
