@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import event_hour
 from starmart.operators.asof import covering_entry, latest_value
 from starmart.plans.atm.star_jobs import feed_table
-from starmart.sources.feed import distinct_records
+from starmart.sources.feed import FEED_COLUMNS, distinct_records
 from starmart.sources.tables import read_table
 
 HOME_CURRENCY = "DKK"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def _event_date():
+    return event_hour().cast("date")
+
+
 def monthly_cash_statement(landed: DataFrame, rates: DataFrame) -> DataFrame:
     """Cash paid out and taken in per machine and month, all in the home currency.
 
@@ -23,9 +27,28 @@ def monthly_cash_statement(landed: DataFrame, rates: DataFrame) -> DataFrame:
     without a finite amount, a currency or a rate is counted as ``unconverted``, so the
     three counts sum to the machine's successful transactions of the month.
     """
+    return _statement(distinct_records(landed), rates)
+
+
+def cash_statement_corrections(landed: DataFrame, rates: DataFrame, issued_after_hours: int = 48) -> DataFrame:
+    """What late records add to the machines' statements of closed months.
+
+    A month's statement is issued ``issued_after_hours`` after the month ends, in UTC.
+    Records first known later than that are summed as in :func:`monthly_cash_statement`,
+    so the statement as issued plus its correction is the statement of today.  A
+    re-delivery of a record that was known in time corrects nothing.
+    """
+    known = landed.groupBy(*FEED_COLUMNS).agg(F.min("received_at").alias("__known"))
+    closed = F.add_months(F.trunc(_event_date(), "month"), 1)
+    issued = F.make_timestamp(F.year(closed), F.month(closed), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    late = F.col("__known") > issued + F.make_dt_interval(F.lit(0), F.lit(issued_after_hours))
+    return _statement(known.where(late).drop("__known"), rates)
+
+
+def _statement(records: DataFrame, rates: DataFrame) -> DataFrame:
     cash = (
-        distinct_records(landed)
-        .withColumn("event_date", event_hour().cast("date"))
+        records
+        .withColumn("event_date", _event_date())
         .where("atm_id is not null and event_date is not null and message_code is null and service in ('Withdrawal', 'Deposit')")
         .select("atm_id", "event_date", "service", "transaction_amount", F.translate("currency", _LOWER, _UPPER).alias("currency"))
     )
@@ -87,6 +110,10 @@ def run_monthly_cash_statement(spark: SparkSession, tables_dir: str) -> DataFram
     return monthly_cash_statement(feed_table(spark, tables_dir), read_table(spark, tables_dir, "fx_rate"))
 
 
+def run_cash_statement_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cash_statement_corrections(feed_table(spark, tables_dir), read_table(spark, tables_dir, "fx_rate"))
+
+
 def run_moved_or_reused_machines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return moved_or_reused_machines(feed_table(spark, tables_dir), read_table(spark, tables_dir, "machine_register"))
 
@@ -96,8 +123,7 @@ EVENTS = """months AS (SELECT upper(strftime(make_date(2017, m::INT, 1), '%B'))
 events AS (SELECT t.*, try_cast(format('{:04d}-{:02d}-{:02d}', year, number, day) AS DATE) AS event_date
   FROM atm_txn t JOIN months ON upper(month) = name WHERE hour BETWEEN 0 AND 23 AND day > 0 AND atm_id IS NOT NULL)"""
 
-MONTHLY_CASH_STATEMENT_SQL = f"""WITH {EVENTS},
-cash AS (SELECT DISTINCT * EXCLUDE (src_file, received_at), upper(currency) AS cur FROM events
+_STATEMENT_SQL = """cash AS (SELECT *, upper(currency) AS cur FROM records
   WHERE event_date IS NOT NULL AND message_code IS NULL AND service IN ('Withdrawal', 'Deposit')),
 priced AS (SELECT c.*, CASE WHEN transaction_amount IS NULL OR NOT isfinite(transaction_amount) THEN NULL
     WHEN cur = 'DKK' THEN 1.0 ELSE CAST(dkk_per_unit AS DOUBLE) END AS rate
@@ -110,6 +136,15 @@ SELECT atm_id, CAST(date_trunc('month', event_date) AS DATE) AS month_start,
   count(*) FILTER (WHERE rate IS NULL) AS unconverted
 FROM priced GROUP BY ALL"""
 
+MONTHLY_CASH_STATEMENT_SQL = f"""WITH {EVENTS},
+records AS (SELECT DISTINCT * EXCLUDE (src_file, received_at) FROM events),
+{_STATEMENT_SQL}"""
+
+CASH_STATEMENT_CORRECTIONS_SQL = f"""WITH {EVENTS},
+records AS (SELECT * EXCLUDE (src_file, received_at) FROM events GROUP BY ALL
+  HAVING min(received_at) > CAST(date_trunc('month', event_date) + INTERVAL 1 MONTH + INTERVAL 48 HOUR AS TIMESTAMP) AT TIME ZONE 'UTC'),
+{_STATEMENT_SQL}"""
+
 MOVED_OR_REUSED_MACHINES_SQL = f"""WITH {EVENTS},
 numbered AS (SELECT row_number() OVER () AS n, atm_id, event_date,
   CASE WHEN atm_lat IS NOT NULL AND atm_lon IS NOT NULL THEN (atm_lat, atm_lon) END AS place FROM events WHERE event_date IS NOT NULL),
@@ -122,4 +157,8 @@ SELECT atm_id, count(DISTINCT register_id) AS machines, count(DISTINCT place) AS
   count(DISTINCT register_id) > 1 AS reused, count(*) FILTER (WHERE register_id IS NULL) AS unregistered_rows
 FROM named n GROUP BY atm_id"""
 
-STATEMENTS = {"monthly_cash_statement": MONTHLY_CASH_STATEMENT_SQL, "moved_or_reused_machines": MOVED_OR_REUSED_MACHINES_SQL}
+STATEMENTS = {
+    "monthly_cash_statement": MONTHLY_CASH_STATEMENT_SQL,
+    "cash_statement_corrections": CASH_STATEMENT_CORRECTIONS_SQL,
+    "moved_or_reused_machines": MOVED_OR_REUSED_MACHINES_SQL,
+}
