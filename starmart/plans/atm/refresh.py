@@ -45,10 +45,11 @@ def new_records(landed: DataFrame, since: dt.datetime) -> DataFrame:
     return landed.groupBy(*FEED_COLUMNS).agg(first).where(F.col("__first") >= F.lit(since)).drop("__first")
 
 
-def keyed_facts(records: DataFrame, members: Mapping[str, DataFrame], first_key: int) -> DataFrame:
+def keyed_facts(records: DataFrame, members: Mapping[str, DataFrame], first_key: int, complete: bool = True) -> DataFrame:
     """Facts in the warehouse's form for distinct feed records, pointing at members with the record's values.
 
     Where several members hold the same values, the one with the smallest key counts.
+    With ``complete=False`` a date or card type without a member gives a null key instead of an error.
     """
 
     def one_each(name: str, key: str, columns: list[str]) -> DataFrame:
@@ -65,7 +66,9 @@ def keyed_facts(records: DataFrame, members: Mapping[str, DataFrame], first_key:
     atm_columns = ["atm_number", "atm_manufacturer", "atm_location_id"]
     rows = rows.withColumn("atm_number", F.col("atm_id").cast("string")).drop("atm_id")
     rows = lookup_key(rows, one_each("atm", "atm_id", atm_columns), {"atm_number": "atm_number", "atm_manufacturer": "atm_manufacturer", "location_id": "atm_location_id"}, "atm_id")
-    lost = F.col("atm_id").isNull() | F.col("location_id").isNull() | F.col("date_id").isNull() | (F.col("card_type").isNotNull() & F.col("card_type_id").isNull())
+    lost = F.col("atm_id").isNull() | F.col("location_id").isNull()
+    if complete:
+        lost = lost | F.col("date_id").isNull() | (F.col("card_type").isNotNull() & F.col("card_type_id").isNull())
     checked = F.when(lost, F.raise_error(F.lit("a record has no member in the warehouse"))).otherwise(F.col("trans_id"))
     return conform(rows.withColumn("trans_id", checked.cast("long")), FACT)
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from rows import landed, row
-from starmart.plans.atm import refresh
+from starmart.plans.atm import backfill, refresh
 from starmart.sources.versions import commit_version, current_version
 
 UTC = dt.UTC
@@ -65,3 +65,21 @@ def test_only_one_load_can_follow_a_version(spark, scratch):
     with pytest.raises(RuntimeError):
         commit_version(spark, scratch, first, {"t": ["a", "c"]}, {})
     assert current_version(spark, scratch).tables == {"t": ["a", "b"]}
+
+
+def test_backfill_loads_what_was_lost_once(spark, scratch):
+    store = _warehouse(spark, scratch)
+    early, late = dt.datetime(2017, 6, 1, tzinfo=UTC), dt.datetime(2017, 8, 1, tzinfo=UTC)
+    records = [row(), row(transaction_amount=7.0), row(temp=1.0), row(atm_location="Site B"), row(card_type="Card 9"), row(hour=3)]
+    feed = landed(spark, [r | {"received_at": early} for r in records] + [row(hour=4, received_at=late)])
+    first, added = backfill.backfill_warehouse(spark, store, feed.where("transaction_amount = 7"))
+    assert added == {"location": 0, "atm": 0, "fact": 1}
+    # Of three equal records one is loaded, the one with its amount.
+    lost = backfill.lost_transactions({t: first.read(spark, t) for t in refresh.TABLES}, feed)
+    assert {(r.location, r.hour, r.card_type, r.records, r.facts, r.lost) for r in lost.collect()} == {
+        ("Site A", 0, None, 1, 0, 1), ("Site A", None, "Card 0", 1, 0, 1), ("Site A", 0, "Card 0", 3, 1, 2), ("Site B", 0, "Card 0", 1, 0, 1)}
+    second, added = backfill.backfill_warehouse(spark, store, feed)
+    assert added == {"location": 1, "atm": 1, "fact": 5}
+    facts = second.read(spark, "fact").collect()
+    assert len({r.trans_id for r in facts}) == 6 and sorted(r.transaction_amount for r in facts) == [7, 100, 100, 100, 100, 100]
+    assert backfill.backfill_warehouse(spark, store, feed)[1] == {"location": 0, "atm": 0, "fact": 0}
