@@ -75,4 +75,4 @@ def find_copies(docs: DataFrame, salts: int = 32) -> DataFrame:
 def drop_copies(docs: DataFrame, salts: int = 32) -> DataFrame:
     """``docs`` without the copies that :func:`find_copies` does not keep; columns stay as they are."""
     kept = find_copies(docs, salts).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*[docs[c] for c in docs.columns])
+    return docs.join(kept, "doc_id", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -83,11 +83,12 @@ def fit(docs: DataFrame, per_language: int = 500, landmarks: int = 48, ridge: fl
     About ``per_language`` texts of each language are drawn by a hash of doc_id,
     so refitting gives the same model, and ``landmarks`` of each become
     landmarks.  Only their presence bits (1 KB a text) reach the driver.
+    Without any labelled text the model knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull() & (F.coalesce(F.length("text"), F.lit(0)) > 0))
     counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return Model([], np.zeros((0, COLUMNS), np.float32), np.zeros((0, 0), np.float32))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rate = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language * 1.3 / n))]), F.col("lang"))
     drawn = labelled.select("lang", "text", draw.alias("draw")).where(F.col("draw") < rate)
@@ -124,8 +125,11 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     winning language's regression value, held between 0 and 1.  A text that is null, empty or
     without any letter is ``und`` with score 0.  Ties go to the language that
     comes first by name.  Repeated rows get equal answers, and an empty table
-    gives an empty result.
+    gives an empty result.  A model that knows no language gives texts with letters null.
     """
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    if not model.languages:
+        return docs.select("doc_id", F.when(~letters, UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +148,6 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 ["doc_id", "lang_pred", "score", "letters"],
             )
 
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", "text", letters.alias("letters")).mapInArrow(
         score, f"doc_id {kind}, lang_pred string, score double, letters boolean"

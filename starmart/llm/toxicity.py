@@ -2,13 +2,13 @@
 
 A clause is scored by what it does, not by single words.  Words are first
 mapped to symbols: insult, threat, target (someone addressed), negation,
-reported speech.  A chain of small transducers then reads a clause's symbols
-from left to right: negation turns an insult or threat after it into a denied
-one, reported speech turns what follows into a quoted one, and a target makes
-it a directed one.  Each resulting pattern has a weight.
+reported speech.  Three small transducers are composed into one, which reads a
+clause's symbols from left to right: negation turns the next insult or threat into a denied
+one, reported speech turns what follows into quoted ones, and a target makes
+them directed ones.  Each resulting pattern has a weight.
 
-Insult words are learned from labelled texts: word beginnings that toxic texts
-hold far more often than chance allows.  Pattern weights come from a logistic
+Insults are learned from labelled texts: word beginnings, and short whole words, that toxic
+texts hold far more often than chance allows.  Pattern weights come from a logistic
 regression on the same texts, starting from the grammar's own expectations.
 """
 
@@ -24,55 +24,100 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Closed word classes in English, German, French and Spanish.
-THREATS = "kill murder hurt destroy töten umbringen zerstören tuer frapper détruire matar golpear destruir"
-TARGETS = "you your yours du dich dir dein euch ihr tu toi vous votre tú ti usted vosotros"
-NEGATIONS = "not no never without isn't aren't nicht kein keine nie ne pas jamais sans nunca jamás sin"
+# Closed word classes in English, German, French and Spanish; a final apostrophe stands for an elided word.
+THREATS = (
+    "kill kills killed killing murder murders murdered murdering hurt hurts hurting destroy destroys destroyed destroying "
+    "töten töte tötet umbringen umbringe zerstören zerstöre tuer tue tuerai frapper frappe détruire détruirai "
+    "matar mato mataré golpear golpeo golpearé destruir destruiré"
+)
+TARGETS = "you your yours du dich dir dein euch ihr tu toi t' vous votre tú ti usted vosotros"
+NEGATIONS = "not no never without cannot nicht kein keine nie ne n' pas jamais sans nunca jamás sin"
 REPORTS = "said says wrote called quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó"
-INSULT, THREAT, TARGET, NEGATION, REPORT = range(5)
+INSULT, THREAT, TARGET, NEGATION, REPORT = "insult", "threat", "target", "negation", "report"
 CLOSED = {w: kind for kind, words in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in words.split()}
 
+# A transducer: per state and symbol read, the next state and the symbol written.
+# Other symbols pass unchanged and leave the state as it is.
+Transducer = dict[object, dict[str, tuple[object, str]]]
+
+
+def _marker(trigger: str, mark: str, lasting: bool, over: tuple[str, ...] = ()) -> Transducer:
+    """Marks insults and threats after ``trigger``: all of them, or only the next one.
+
+    ``over`` names earlier marks that this one replaces.
+    """
+    read = {f"{kind}{old}": (lasting, f"{kind} {mark}") for kind in (INSULT, THREAT) for old in ("", *(f" {o}" for o in over))}
+    return {False: {trigger: (True, trigger)}, True: read}
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """The transducer that does what ``second`` makes of the output of ``first``."""
+    out: Transducer = {}
+    read = {s for table in (first, second) for row in table.values() for s in row}
+    for a in first:
+        for b in second:
+            out[a, b] = {}
+            for symbol in read:
+                next_a, middle = first[a].get(symbol, (a, symbol))
+                next_b, written = second[b].get(middle, (b, middle))
+                out[a, b][symbol] = (next_a, next_b), written
+    return out
+
+
+NEGATED = _marker(NEGATION, "denied", lasting=False)
+REPORTED = _marker(REPORT, "quoted", lasting=True, over=("denied",))
+ADDRESSED = _marker(TARGET, "directed", lasting=True)
+GRAMMAR = compose(compose(NEGATED, REPORTED), ADDRESSED)
+
 # Patterns: an insult or a threat, plain, directed at someone, denied or quoted.
 PATTERNS = [(kind, way) for kind in ("insult", "threat") for way in ("plain", "directed", "denied", "quoted")]
 EXPECTED = np.array([1.0, 1.5, 0.2, 0.3, 0.5, 3.0, 0.1, 0.3])
 
-PREFIXES = (4, 5, 6)
+PREFIXES = (4, 5, 6, 7, 8)
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.!?;:,\n]")
+OFTENER = 5  # how many times the share of clean texts that hold an insult the share of toxic ones must be
 CHANCE = 0.01  # expected number of harmless word beginnings taken for insults
 
 
 @dataclass
 class Model:
-    """``insults``: weight by word beginning; regression ``weights`` per pattern and ``bias``."""
+    """``insults``: weight by word beginning, or by whole word where a space ends it; regression ``weights`` per pattern and ``bias``."""
 
     insults: dict[str, float]
     weights: np.ndarray
     bias: float
 
 
-def clause_patterns(symbols: list[tuple[int, float]]) -> np.ndarray:
-    """Run the transducers over a clause's symbols and sum the weight of each pattern found."""
+def clause_patterns(symbols: list[tuple[str, float]]) -> np.ndarray:
+    """Run the grammar over a clause's symbols and sum the weight of each pattern found."""
     out = np.zeros(len(PATTERNS))
-    # Whether someone is addressed holds for the clause; denial and quotation for what follows them.
-    directed = any(s == TARGET for s, _ in symbols)
-    denied = quoted = False
+    # Someone may be addressed after the insult, so a target anywhere in the clause counts from its start.
+    state = ((False, False), any(s == TARGET for s, _ in symbols))
     for symbol, weight in symbols:
-        if symbol == NEGATION:
-            denied = not denied
-        elif symbol == REPORT:
-            quoted = True
-        elif symbol in (INSULT, THREAT):
-            way = 3 if quoted else 2 if denied else 1 if directed else 0
-            out[4 * (symbol == THREAT) + way] += weight
-            denied = False
+        state, written = GRAMMAR[state].get(symbol, (state, symbol))
+        kind, _, way = written.partition(" ")
+        if kind in (INSULT, THREAT):
+            out[PATTERNS.index((kind, way or "plain"))] += weight
     return out
 
 
+def _closed_class(word: str) -> str | None:
+    """The class of a word, also where it is contracted with another one."""
+    if word.endswith("n't"):
+        return NEGATION
+    start, elided, _ = word.partition("'")
+    return CLOSED.get(word) or CLOSED.get(start + elided) or CLOSED.get(start)
+
+
 def _matcher(insults: dict[str, float]):
     """A search for words that can carry a pattern: threats, and words with a learned beginning."""
-    starts = sorted({re.escape(p) for p in insults} | {re.escape(w) + r"\b" for w in THREATS.split()})
-    return re.compile(r"(?<![^\W\d_])(?:" + "|".join(starts) + ")") if starts else None
+    starts = [p for p in insults if not any(p[:n] in insults for n in PREFIXES if n < len(p))] + [w + " " for w in THREATS.split()]
+    # Grouped by their first letters, so that most words are passed over after two.
+    groups: dict[str, list[str]] = {}
+    for start in sorted(set(starts)):
+        groups.setdefault(start[:2], []).append(re.escape(start[2:].rstrip()) + (r"\b" if start.endswith(" ") else ""))
+    return re.compile(r"(?<![^\W\d_])(?:" + "|".join(f"{re.escape(g)}(?:{'|'.join(rest)})" for g, rest in groups.items()) + ")")
 
 
 def text_patterns(text: str, model_insults: dict[str, float], find) -> np.ndarray:
@@ -87,9 +132,10 @@ def text_patterns(text: str, model_insults: dict[str, float], find) -> np.ndarra
         done = end.end() if end else len(text)
         symbols = []
         for word in WORD.findall(text, max(begin, 0), done):
-            weight = max((model_insults.get(word[:n], 0.0) for n in PREFIXES), default=0.0)
-            if word in CLOSED:
-                symbols.append((CLOSED[word], 5.0))
+            weight = max(model_insults.get(start, 0.0) for start in (word + " ", *(word[:n] for n in PREFIXES if n <= len(word))))
+            closed = _closed_class(word)
+            if closed:
+                symbols.append((closed, 5.0))
             elif weight:
                 symbols.append((INSULT, weight))
         out += clause_patterns(symbols)
@@ -113,14 +159,18 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 12_000, ridge: float = 0
     if not toxic or not clean:
         return Model({}, EXPECTED, -3.0)
 
-    # Near copies of one text count once: a long word that is first in hash order stands for the text.
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\p{L})\p{L}{4,}"), F.lit(0)))
-    mark = F.array_min(F.transform(F.filter("words", lambda w: F.length(w) > 9), lambda w: F.xxhash64(w)))
+    # Near copies of one text count once: texts agree on three minimum hashes of their words only if most words are shared.
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\p{L})\p{L}{2,}"), F.lit(0)))
+    marks = [F.array_min(F.transform("words", lambda w, i=i: F.xxhash64(w, F.lit(i)))).alias(f"mark{i}") for i in range(3)]
+    starts = F.transform(
+        "words",
+        lambda w: F.when(F.length(w) < PREFIXES[0], F.array(F.concat(w, F.lit(" ")))).otherwise(F.array(*[F.substring(w, 1, k) for k in PREFIXES])),
+    )
     texts = (
-        sample.select("doc_id", "toxic", words.alias("words"))
-        .withColumn("mark", F.coalesce(mark, F.xxhash64("doc_id")))
-        .groupBy("toxic", "mark").agg(F.min("words").alias("words"))
-        .select("toxic", F.explode(F.array_distinct(F.flatten(F.transform("words", lambda w: F.array(*[F.substring(w, 1, k) for k in PREFIXES]))))).alias("start"))
+        sample.select("toxic", words.alias("words"))
+        .select("toxic", "words", *marks)
+        .groupBy("toxic", "mark0", "mark1", "mark2").agg(F.min("words").alias("words"))
+        .select("toxic", F.explode(F.array_distinct(F.flatten(starts))).alias("start"))
     )
     counted = texts.groupBy("start").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).where("bad > 0")
     share = toxic / (toxic + clean)
@@ -128,7 +178,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 12_000, ridge: float = 0
     good_part = F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / (total * (1 - share)))).otherwise(0.0)
     evidence = F.col("bad") * F.log(F.col("bad") / (total * share)) + good_part
     enough = math.log(1e5 / CHANCE)
-    learned = counted.where((evidence > enough) & (F.col("bad") / toxic > 10 * F.col("good") / clean)).collect()
+    learned = counted.where((evidence > enough) & (F.col("bad") / toxic > OFTENER * F.col("good") / clean)).collect()
     insults = {r["start"]: math.log((r["bad"] + 0.5) / toxic) - math.log((r["good"] + 0.5) / clean) for r in learned}
 
     found = np.array(

@@ -119,3 +119,15 @@ def test_language_on_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in answers.values())
     with pytest.raises(ValueError):
         language_id.fit(documents(spark, odd[:2]))
+
+
+def test_languages_without_labels(spark):
+    docs = documents(spark, [(1, "some words", None, "a"), (2, "12", None, "a"), (3, None, None, "a")])
+    for rows, expected in ((docs, {1: None, 2: "und", 3: "und"}), (docs.limit(0), {})):
+        found = language_id.identify(rows, language_id.fit(rows)).collect()
+        assert {r["doc_id"]: r["lang_pred"] for r in found} == expected
+
+
+def test_copies_dropped_with_a_dotted_column(spark):
+    docs = documents(spark, [(1, "a b", None, "a"), (2, "ab", None, "a")]).withColumnRenamed("source", "source.name")
+    assert [tuple(r) for r in exact_dedup.drop_copies(docs).collect()] == [(1, "a b", None, "a", 3)]
