@@ -11,21 +11,25 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm import byte_bpe, exact_dedup, jaccard_join, jobs, language_id, source_mixing
 from starmart.sources.tables import read_table, scratch_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
+    """Documents whose language can be told; null and empty texts and others without any letter go.
+
+    Where no document names its language there is nothing to learn from, and all with letters stay.
+    """
     model = language_id.fit(docs)
     languages = language_id.identify(docs, model)
     rejected = languages.where(languages["lang_pred"] == language_id.UNDETERMINED).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(rejected, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts: the longest, and of equally long ones that with the smallest id."""
     return exact_dedup.drop_copies(docs)
 
 
@@ -33,7 +37,7 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """One document of each group of near copies, the one with the smallest id."""
     groups = jaccard_join.link(docs)
     copies = groups.where(groups["doc_id"] != groups["component_id"]).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
