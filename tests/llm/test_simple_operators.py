@@ -117,8 +117,7 @@ def test_language_on_held_out_texts(spark):
     assert sum(answers[r[0]]["lang_pred"] == r[2] for r in held) >= 0.95 * len(held)
     assert [answers[i]["lang_pred"] for i in (9000, 9001, 9002, 9003)] == ["und", "und", "und", "xa"]
     assert all(0 <= r["score"] <= 1 for r in answers.values())
-    with pytest.raises(ValueError):
-        language_id.fit(documents(spark, odd[:2]))
+    assert language_id.fit(documents(spark, odd[:2])).languages == []
 
 
 def test_languages_without_labels(spark):
