@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from rows import landed, row
-from starmart.plans.atm import backfill, refresh
+from starmart.plans.atm import backfill, key_repair, refresh
 from starmart.sources.versions import commit_version, current_version
 
 UTC = dt.UTC
@@ -83,3 +83,28 @@ def test_backfill_loads_what_was_lost_once(spark, scratch):
     facts = second.read(spark, "fact").collect()
     assert len({r.trans_id for r in facts}) == 6 and sorted(r.transaction_amount for r in facts) == [7, 100, 100, 100, 100, 100]
     assert backfill.backfill_warehouse(spark, store, feed)[1] == {"location": 0, "atm": 0, "fact": 0}
+
+
+def test_missing_keys_are_filled_where_records_agree(spark, scratch):
+    store = _warehouse(spark, scratch)
+    old = current_version(spark, store)
+    own = ("Active", "DKK", "Withdrawal")
+    rest = (None, None, None, 20, 800, "Clear", "clear sky")
+    keys = [(None, 7, 1, 1), (5, None, 1, 2), (5, 7, None, 3), (5, 7, None, 4), (5, None, None, 5), (5, 7, 1, 6), (5, 7, None, 9)]
+    facts = [(i, atm, 10, date, card, *own, Decimal(amount), *rest) for i, (atm, date, card, amount) in enumerate(keys)]
+    spark.createDataFrame(facts, old.read(spark, "fact").schema).write.parquet(f"{scratch}/facts")
+    commit_version(spark, store, old, {**old.tables, "fact": [f"{scratch}/facts"]}, old.notes)
+    record = lambda amount, **changes: row(transaction_amount=float(amount), received_at=dt.datetime(2017, 6, 1, tzinfo=UTC), **changes)
+    feed = landed(spark, [
+        record(1, atm_id=2), record(2, hour=5), record(2), record(3, card_type="Card 7"), record(4, card_type="Card 7"), record(4, card_type="Card 8"),
+        record(5, hour=6, card_type=None), record(9, card_type="Card 7", atm_id=3),
+    ])
+    report = key_repair.missing_keys({t: current_version(spark, store).read(spark, t) for t in refresh.TABLES}, feed).collect()
+    got = {(r.trans_id, r.key_name): (r.found, r.atm_number or r.card_type or r.hour) for r in report}
+    assert got == {
+        (0, "atm_id"): (True, "2"), (1, "date_id"): (True, 5), (2, "card_type_id"): (True, "Card 7"), (3, "card_type_id"): (False, None),
+        (4, "date_id"): (True, 6), (4, "card_type_id"): (True, None), (6, "card_type_id"): (False, None)}
+    new = key_repair.repair_keys(spark, store, feed)
+    filled = {r.trans_id: (r.atm_id, r.date_id, r.card_type_id) for r in new.read(spark, "fact").collect()}
+    dates = {r.hour: r.date_id for r in new.read(spark, "date").collect()}
+    assert filled == {0: (6, 7, 1), 1: (5, dates[5], 1), 2: (5, 7, 2), 3: (5, 7, None), 4: (5, dates[6], None), 5: (5, 7, 1), 6: (5, 7, None)}
