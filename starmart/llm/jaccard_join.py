@@ -192,7 +192,7 @@ def _forget_old_rounds(spark: SparkSession) -> None:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose sets are similar."""
+    """The components that pairs of similar sets join."""
     for batch in batches:
         keep = np.zeros(batch.num_rows, bool)
         for i in range(batch.num_rows):
@@ -201,7 +201,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = np.sort(np.concatenate([a, b]))
             same = int((both[1:] == both[:-1]).sum())
             keep[i] = 100 * same >= PERCENT * (len(both) - same)
-        yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep))
+        yield batch.select(["component_a", "component_b"]).rename_columns(["a", "b"]).filter(pa.array(keep))
 
 
 def link(docs: DataFrame) -> DataFrame:
@@ -259,7 +259,7 @@ def _join_up(shared: DataFrame, sets: DataFrame) -> DataFrame:
     whose members are all in one component are done.
     """
     component = shared.select("id").distinct().withColumn("component", F.col("id"))
-    links, open_lists, number, leaders = None, shared, 0, 1
+    open_lists, number, leaders = shared, 0, 1
     while True:
         mine, largest = Window.partitionBy("signature"), F.desc("of_component")
         lists = (
@@ -284,18 +284,21 @@ def _join_up(shared: DataFrame, sets: DataFrame) -> DataFrame:
             .where("place_a < place and component_a != component")
             .where("(size_a > size or as_smaller_a) and (size > size_a or as_smaller)")
             .where(100 * F.least("size_a", "size") >= PERCENT * F.greatest("size_a", "size"))
-            .select(F.col("id_a").alias("a"), F.col("id").alias("b"))
+            .select(F.col("id_a").alias("a"), F.col("id").alias("b"), "component_a", F.col("component").alias("component_b"))
             .distinct()
         )
         found = (
             pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
             .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
             .mapInArrow(_compare, "a long, b long")
+            .distinct()
             .checkpoint()
         )
         if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            component = connected_components(component.select("id"), links)
+            # Only components that a link joins take part; each is one vertex, however many sets it holds.
+            ends = found.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+            joined = connected_components(ends, found).select(F.col("id").alias("component"), F.col("component").alias("joined"))
+            component = component.join(joined, "component", "left").select("id", F.coalesce("joined", "component").alias("component")).checkpoint()
         open_lists = lists.where(F.col("place") > leaders).select("signature", "id", "size", "as_smaller")
         number += 1
         if number == JOINING_ROUNDS:

@@ -9,9 +9,9 @@ every vertex holds its component's smallest vertex.  The jump lets the
 minimum travel along chains geometrically, so a chain of n sites settles in
 about log n rounds instead of n.
 
-Each round is two joins and a grouped minimum; labels are checkpointed to
-the session's checkpoint directory every round, which keeps the plan small
-and lets a lost executor recompute only one round.
+Each round is two joins and a grouped minimum over three shuffles; labels are
+checkpointed to the session's checkpoint directory every round, which keeps the
+plan small and lets a lost executor recompute only one round.
 """
 
 from __future__ import annotations
@@ -27,25 +27,21 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     (undirected).  Ids must be orderable.  Returns (id, component).
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).cache()
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    labels = vertices.select("id", F.col("id").alias("label"))
     while True:
-        offered = both.join(labels.withColumnRenamed("id", "b"), "b").select(
-            F.col("a").alias("id"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        spread = labels.join(best, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label")
+        offered = both.join(labels.select(F.col("id").alias("b"), "label"), "b").select(
+            F.col("a").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("before")
         )
+        own = labels.select("id", "label", F.col("label").alias("before"))
+        # A vertex that only edges name has no label of its own and gets none.
+        spread = own.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"), F.max("before").alias("before")).where("before is not null")
         hop = spread.select(F.col("id").alias("__via"), F.col("label").alias("__hop"))
-        jumped = spread.join(hop, spread["label"] == hop["__via"], "left").select(
-            "id", F.least("label", F.coalesce("__hop", "label")).alias("label")
+        labels = (
+            spread.join(hop, spread["label"] == hop["__via"], "left")
+            .select("id", F.least("label", F.coalesce("__hop", "label")).alias("label"), "before")
+            .checkpoint(eager=True)
         )
-        nxt = jumped.checkpoint(eager=True)
-        changed = nxt.join(labels.withColumnRenamed("label", "__old"), "id").where(
-            F.col("label") != F.col("__old")
-        ).limit(1).count()
-        labels = nxt
-        if not changed:
+        if labels.where("label != before").isEmpty():
             break
     both.unpersist()
-    return labels.withColumnRenamed("label", "component")
+    return labels.select("id", F.col("label").alias("component"))

@@ -103,3 +103,17 @@ def test_components_on_long_chains(spark):
         groups.setdefault(find(i), []).append(i)
     want = {i: min(g) for g in groups.values() for i in g}
     assert {r.id: r.component for r in labels} == want
+
+
+def test_components_take_few_jobs(spark):
+    """Every job costs the driver memory, so a round of labels must stay small."""
+    from starmart.operators.components import connected_components
+
+    spark.sparkContext.setJobGroup("component rounds", "component rounds")
+    try:
+        labels = connected_components(spark.range(200), spark.range(199).selectExpr("id AS a", "id + 1 AS b"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("component rounds"))
+    assert {r.component for r in labels.collect()} == {0}
+    assert 0 < jobs <= 85
