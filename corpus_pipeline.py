@@ -14,8 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import byte_bpe, exact_dedup, jaccard_join, jobs, language_id, source_mixing
+from starmart.operators.lookup import fits_broadcast
 from starmart.sources.tables import read_table, scratch_root
 
+BROADCAST_IDS = 1_000_000
+
+
+def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in ``gone``; while these are few, no text is shuffled."""
+    gone = gone.persist()
+    gone = F.broadcast(gone) if fits_broadcast(gone, BROADCAST_IDS) else gone
+    return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told; null and empty texts and others without any letter go.
@@ -25,7 +35,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     model = language_id.fit(docs)
     languages = language_id.identify(docs, model)
     rejected = languages.where(languages["lang_pred"] == language_id.UNDETERMINED).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return _without(docs, rejected)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,7 +47,7 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """One document of each group of near copies, the one with the smallest id."""
     groups = jaccard_join.link(docs)
     copies = groups.where(groups["doc_id"] != groups["component_id"]).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return _without(docs, copies)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
