@@ -8,6 +8,8 @@ nothing), as the ``compat`` preset does.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from starmart.functions.dates import event_hour, format_hour, full_date, lenient
 from starmart.operators.keys import add_surrogate_key
 from starmart.operators.lookup import lookup_key
 from starmart.plans.atm.model import LOCATION_MEMBERS, atm_model
-from starmart.plans.star import attach_keys, build_dimensions
+from starmart.plans.star import attach_keys, build_dimensions, distinct_keyed_rows
 from starmart.sources.feed import FEED_COLUMNS
 from starmart.sources.files import write_table
 from starmart.plans.atm.star_jobs import feed_table
@@ -37,12 +39,12 @@ def join_atm_location(landed: DataFrame) -> DataFrame:
     )
 
 
-def _compat_lookups(landed: DataFrame, upto: int) -> DataFrame:
+def _compat_lookups(landed: DataFrame, upto: int, attach: Callable[..., DataFrame] = attach_keys) -> DataFrame:
     model = atm_model("compat")
     feed = landed.select(*FEED_COLUMNS)
     lookups = model.fact.lookups[:upto]
     dims = build_dimensions(feed, model, [lk.dimension for lk in lookups])
-    return attach_keys(feed, lookups, dims)
+    return attach(feed, lookups, dims)
 
 
 def lookup_date_key(landed: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def lookup_atm_key(landed: DataFrame) -> DataFrame:
 
 def dedupe_facts(landed: DataFrame) -> DataFrame:
     """Distinct keyed rows over the 24 remaining columns, before the fact key."""
-    return lookup_atm_key(landed).distinct()
+    return _compat_lookups(landed, 4, distinct_keyed_rows)
 
 
 def distinct_members(landed: DataFrame) -> DataFrame:
