@@ -128,6 +128,28 @@ def test_same_rows_counts_repeats(spark):
     assert not same_rows(a, a.where("k = 1"))
 
 
+def test_same_rows_shuffles_no_rows(spark):
+    from starmart.sources.files import row_sums, same_rows
+
+    a = spark.createDataFrame([("x", None), ("y", "z")], "k string, v string")
+    assert not same_rows(a, spark.createDataFrame([(None, "x"), ("y", "z")], a.schema))
+    assert "hashpartitioning" not in row_sums(a)._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("keyed", [True, False])
+def test_rows_are_repeated_for_machines_after_distinct(spark, keyed):
+    # Three spellings of one site: each record matches three members of its machine.
+    feed = landed(spark, [row(atm_location=f"Site {s}", day=d) for s in "ABC" for d in (1, 2)])
+    fact = star_tables(feed, "compat", keyed_fact=keyed)["fact"]
+    rows = fact.collect()
+    assert len(rows) == len(set(rows)) == 18 and len({r.atm_id for r in rows}) == 9
+    if keyed:
+        assert len({r.trans_id for r in rows}) == 18
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    # The plan reads from the result down to the feed.
+    assert plan.index("Join") < min(plan.index(s) for s in ("Aggregate", "Window") if s in plan)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_compat_fact_count_matches_statement(spark, data_root, folder):
     import os
