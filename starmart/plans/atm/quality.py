@@ -24,6 +24,8 @@ from starmart.sources.feed import (
     LANDING_FIELDS,
     SITE_COLUMNS,
     TEXT_COLUMNS,
+    distinct_record_values,
+    record_digest,
 )
 
 
@@ -97,36 +99,36 @@ def invalid_date_rows(landed: DataFrame) -> DataFrame:
     return landed.where(eh.isNull()).select(*cols, reason.alias("reason"))
 
 
-def _per_record_and_file(landed: DataFrame) -> DataFrame:
+def _per_record_and_file(landed: DataFrame, *columns: str) -> DataFrame:
     """Rows per (record, landing file) with that file's first and last arrival.
 
+    A record is named by its digest, ``record``; ``columns`` of it come along.
+
     Grouping by record and file first, then by record, counts files exactly
     without the row expansion a distinct count inside a wider aggregation
     needs; both levels combine on the map side.
     """
-    return landed.groupBy(*FEED_COLUMNS, "src_file").agg(
+    return landed.groupBy(record_digest().alias("record"), *columns, "src_file").agg(
         _count().alias("__n"), F.min("received_at").alias("__lo"), F.max("received_at").alias("__hi")
     )
 
 
 def duplicate_rows_report(landed: DataFrame) -> DataFrame:
     """Records delivered more than once: copies and the number of files they came in."""
-    g = _per_record_and_file(landed).groupBy(*FEED_COLUMNS).agg(
+    shown = ["atm_id", "year", "month", "day", "hour", "transaction_amount"]
+    g = _per_record_and_file(landed, *shown).groupBy("record", *shown).agg(
         F.sum("__n").cast("long").alias("copies"), _count().alias("files")
     )
-    return g.where(F.col("copies") > 1).select(
-        "atm_id", "year", "month", "day", "hour", "transaction_amount", "copies", "files"
-    )
+    return g.where(F.col("copies") > 1).select(*shown, "copies", "files")
 
 
 def hidden_difference_groups(landed: DataFrame) -> DataFrame:
     """Distinct records that agree on every kept column and differ only in dropped weather."""
     kept = [c for c in FEED_COLUMNS if c not in DROPPED_WEATHER_COLUMNS]
-    d = landed.select(*FEED_COLUMNS).distinct()
-    g = d.groupBy(*kept).agg(_count().alias("variants"), F.count_distinct("temp").alias("temp_values"))
-    return g.where(F.col("variants") > 1).select(
-        "atm_id", "year", "month", "day", "hour", "variants", "temp_values"
-    )
+    shown = ["atm_id", "year", "month", "day", "hour"]
+    d = distinct_record_values(landed, record_digest(kept).alias("kept"), *shown, "temp")
+    g = d.groupBy("kept", *shown).agg(_count().alias("variants"), F.count_distinct("temp").alias("temp_values"))
+    return g.where(F.col("variants") > 1).select(*shown, "variants", "temp_values")
 
 
 def location_conflicts(landed: DataFrame) -> DataFrame:
@@ -275,7 +277,7 @@ def late_arrival_report(landed: DataFrame, late_after_hours: int = 48) -> DataFr
 
 def redelivered_rows(landed: DataFrame) -> DataFrame:
     """Records found in two or more landing files, with first and last file and the gap."""
-    g = _per_record_and_file(landed).groupBy(*FEED_COLUMNS).agg(
+    g = _per_record_and_file(landed, "atm_id").groupBy("record", "atm_id").agg(
         _count().alias("files"),
         F.min(F.struct("__lo", "src_file")).alias("__first"),
         F.max(F.struct("__hi", "src_file")).alias("__last"),
