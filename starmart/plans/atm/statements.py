@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import event_hour
 from starmart.operators.asof import covering_entry, latest_value
 from starmart.plans.atm.star_jobs import feed_table
-from starmart.sources.feed import FEED_COLUMNS, distinct_records
+from starmart.sources.feed import distinct_record_values, record_digest
 from starmart.sources.tables import read_table
 
 HOME_CURRENCY = "DKK"
+CASH = ["atm_id", "event_date", "service", "transaction_amount", "currency"]
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _event_date():
-    return event_hour().cast("date")
-
-
 def monthly_cash_statement(landed: DataFrame, rates: DataFrame) -> DataFrame:
     """Cash paid out and taken in per machine and month, all in the home currency.
 
@@ -27,7 +24,7 @@ def monthly_cash_statement(landed: DataFrame, rates: DataFrame) -> DataFrame:
     without a finite amount, a currency or a rate is counted as ``unconverted``, so the
     three counts sum to the machine's successful transactions of the month.
     """
-    return _statement(distinct_records(landed), rates)
+    return _statement(distinct_record_values(_cash_rows(landed), *CASH), rates)
 
 
 def cash_statement_corrections(landed: DataFrame, rates: DataFrame, issued_after_hours: int = 48) -> DataFrame:
@@ -38,26 +35,28 @@ def cash_statement_corrections(landed: DataFrame, rates: DataFrame, issued_after
     so the statement as issued plus its correction is the statement of today.  A
     re-delivery of a record that was known in time corrects nothing.
     """
-    known = landed.groupBy(*FEED_COLUMNS).agg(F.min("received_at").alias("__known"))
-    closed = F.add_months(F.trunc(_event_date(), "month"), 1)
+    known = _cash_rows(landed).groupBy(record_digest().alias("record"), *CASH).agg(F.min("received_at").alias("__known"))
+    closed = F.add_months(F.trunc("event_date", "month"), 1)
     issued = F.make_timestamp(F.year(closed), F.month(closed), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     late = F.col("__known") > issued + F.make_dt_interval(F.lit(0), F.lit(issued_after_hours))
-    return _statement(known.where(late).drop("__known"), rates)
+    return _statement(known.where(late), rates)
+
+
+def _cash_rows(landed: DataFrame) -> DataFrame:
+    """The feed's rows of successful withdrawals and deposits with their ``event_date``."""
+    rows = landed.withColumn("event_date", event_hour().cast("date"))
+    return rows.where("atm_id is not null and event_date is not null and message_code is null and service in ('Withdrawal', 'Deposit')")
 
 
 def _statement(records: DataFrame, rates: DataFrame) -> DataFrame:
-    cash = (
-        records
-        .withColumn("event_date", _event_date())
-        .where("atm_id is not null and event_date is not null and message_code is null and service in ('Withdrawal', 'Deposit')")
-        .select("atm_id", "event_date", "service", "transaction_amount", F.translate("currency", _LOWER, _UPPER).alias("currency"))
-    )
+    """The statement of distinct records, of which only the columns ``CASH`` are read."""
+    cash = records.withColumn("currency", F.translate("currency", _LOWER, _UPPER))
     # One row per day, currency and kind of sum is left before any rate is looked up.
     amount = F.col("transaction_amount")
     fit = amount.isNotNull() & (F.abs(amount) < float("inf"))
     daily = cash.groupBy("atm_id", "event_date", "service", "currency").agg(
         F.count_if(fit).alias("fit"), F.count_if(~fit).alias("unfit"), F.sum(F.when(fit, amount)).alias("amount")
-    )
+    ).cache()  # read twice by the lookup of rates
     known = rates.select("currency", F.col("rate_date").alias("event_date"), F.col("dkk_per_unit").cast("double").alias("rate")).distinct()
     priced = latest_value(daily, known, "currency", "event_date", "rate").withColumn("rate", F.when(F.col("currency") == HOME_CURRENCY, 1.0).otherwise(F.col("rate")))
     has_rate = F.col("rate").isNotNull()

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from rows import landed, row
+from starmart.plans.atm.statements import cash_statement_corrections
 from starmart.sources.feed import record_digest
 
 
@@ -25,3 +28,9 @@ def shuffled(frame) -> list[str]:
 def test_digests_take_16_bytes(spark):
     sizes = landed(spark, [row(), row(temp=None)]).select(record_digest().alias("d")).selectExpr("octet_length(d)")
     assert [r[0] for r in sizes.collect()] == [16, 16]
+
+
+def test_corrections_shuffle_only_what_statements_read(spark):
+    rates = spark.createDataFrame([(dt.date(2017, 1, 1), "EUR", 7.4)], "rate_date date, currency string, dkk_per_unit double")
+    carried = shuffled(cash_statement_corrections(landed(spark, [row()]), rates))
+    assert carried and not any("atm_location#" in columns for columns in carried)
