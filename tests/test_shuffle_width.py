@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from rows import landed, row
+from starmart.plans.atm.models import machine_hour_totals
 from starmart.plans.atm.statements import cash_statement_corrections
 from starmart.sources.feed import record_digest
 
@@ -34,3 +35,8 @@ def test_corrections_shuffle_only_what_statements_read(spark):
     rates = spark.createDataFrame([(dt.date(2017, 1, 1), "EUR", 7.4)], "rate_date date, currency string, dkk_per_unit double")
     carried = shuffled(cash_statement_corrections(landed(spark, [row()]), rates))
     assert carried and not any("atm_location#" in columns for columns in carried)
+
+
+def test_demand_totals_shuffle_no_service_text(spark):
+    carried = shuffled(machine_hour_totals(landed(spark, [row()])))
+    assert carried and not any("service#" in columns for columns in carried)
