@@ -45,7 +45,12 @@ def warehouse_form(records: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
 
 def early_records(landed: DataFrame, until: dt.datetime) -> DataFrame:
     """Distinct feed records first delivered before ``until``."""
-    return landed.groupBy(*FEED_COLUMNS).agg(F.min("received_at").alias("__first")).where(F.col("__first") < F.lit(until)).drop("__first")
+    return early_deliveries(landed, until).distinct()
+
+
+def early_deliveries(landed: DataFrame, until: dt.datetime) -> DataFrame:
+    """Every copy of a feed record that was delivered before ``until``."""
+    return landed.where(F.col("received_at") < F.lit(until)).select(*FEED_COLUMNS)
 
 
 def _counts(records: DataFrame, facts: DataFrame) -> DataFrame:

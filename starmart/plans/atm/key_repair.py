@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup_key
-from starmart.plans.atm.backfill import LOADED_UNTIL, PLACE, early_records
+from starmart.plans.atm.backfill import LOADED_UNTIL, PLACE, early_deliveries
 from starmart.plans.atm.merges import add_new_members, merge_card_types
 from starmart.plans.atm.model import LOCATION_MEMBERS
 from starmart.plans.atm.refresh import TABLES, new_dates
@@ -38,7 +38,8 @@ def _same() -> Column:
 
 def _records(tables: Mapping[str, DataFrame], landed: DataFrame, until: dt.datetime) -> DataFrame:
     """The values of early records: once as they are, and once more for each way the warehouse may lack them."""
-    rows = early_records(landed, until)
+    # Copies of a record give equal rows, which the distinct at the end makes one.
+    rows = early_deliveries(landed, until)
     for table, columns, flag in (("date", DATE_COLUMNS, "has_date"), ("card_type", ["card_type"], "has_card")):
         rows = lookup_key(rows, tables[table].select(*columns, F.lit(True).alias(flag)).distinct(), columns, flag)
     place = [F.col(LOCATION_MEMBERS[c]).try_cast(LOCATION.column(c).sql_type).alias(c) for c in PLACE]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from rows import landed, row
+from starmart.plans.atm import key_repair
+from starmart.plans.atm.backfill import LOADED_UNTIL
 from starmart.plans.atm.models import machine_hour_totals
 from starmart.plans.atm.statements import cash_statement_corrections
 from starmart.sources.feed import record_digest
@@ -40,3 +42,9 @@ def test_corrections_shuffle_only_what_statements_read(spark):
 def test_demand_totals_shuffle_no_service_text(spark):
     carried = shuffled(machine_hour_totals(landed(spark, [row()])))
     assert carried and not any("service#" in columns for columns in carried)
+
+
+def test_key_repair_shuffles_only_what_keys_need(spark):
+    feed = landed(spark, [row()])
+    carried = shuffled(key_repair._records({"date": feed, "card_type": feed}, feed, LOADED_UNTIL))
+    assert carried and not any("weather_lat#" in columns for columns in carried)
