@@ -23,7 +23,7 @@ from starmart.plans.atm.model import LOCATION_MEMBERS
 from starmart.plans.atm.star_jobs import feed_table
 from starmart.plans.atm.warehouse import FACT
 from starmart.plans.warehouse import conform
-from starmart.sources.feed import DATE_COLUMNS, FEED_COLUMNS
+from starmart.sources.feed import DATE_COLUMNS, FEED_COLUMNS, record_digest
 from starmart.sources.tables import scratch_root
 from starmart.sources.versions import Version, append_rows, commit_version, current_version
 
@@ -40,9 +40,14 @@ def new_dates(existing: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def new_records(landed: DataFrame, since: dt.datetime) -> DataFrame:
-    """Distinct feed records none of whose copies landed before ``since``."""
-    first = F.min("received_at").alias("__first")
-    return landed.groupBy(*FEED_COLUMNS).agg(first).where(F.col("__first") >= F.lit(since)).drop("__first")
+    """Distinct feed records none of whose copies landed before ``since``.
+
+    Only rows landed since then are shuffled whole; earlier ones are known by their digest.
+    """
+    rows = landed.select(*FEED_COLUMNS, "received_at", record_digest().alias("__record"))
+    old = F.col("received_at") < F.lit(since)
+    fresh = rows.where(~old).drop("received_at").join(rows.where(old).select("__record"), "__record", "left_anti")
+    return fresh.dropDuplicates(["__record"]).select(*FEED_COLUMNS)
 
 
 def keyed_facts(records: DataFrame, members: Mapping[str, DataFrame], first_key: int, complete: bool = True) -> DataFrame:
@@ -96,7 +101,7 @@ def refresh_warehouse(spark: SparkSession, root: str, landed: DataFrame) -> Data
     added["date"] = stored("date", new_dates(tables["date"], landed))
     members = {t: tables[t].unionByName(added[t]) for t in added}
     top = tables["fact"].agg(F.max("trans_id")).head()[0]
-    added["fact"] = keyed_facts(new_records(landed, since), members, 0 if top is None else top + 1)
+    added["fact"] = keyed_facts(stored("records", new_records(landed, since)), members, 0 if top is None else top + 1)
     last = landed.agg(F.max("received_at")).head()[0]
     until = since if last is None else max(since, last.astimezone(dt.UTC) + dt.timedelta(microseconds=1))
     _, counts = append_rows(spark, root, old, added, {LOADED_BEFORE: until.isoformat()})

@@ -8,6 +8,7 @@ from rows import landed, row
 from starmart.plans.atm import key_repair
 from starmart.plans.atm.backfill import LOADED_UNTIL
 from starmart.plans.atm.models import machine_hour_totals
+from starmart.plans.atm.refresh import new_records
 from starmart.plans.atm.statements import cash_statement_corrections
 from starmart.sources.feed import record_digest
 
@@ -48,3 +49,14 @@ def test_key_repair_shuffles_only_what_keys_need(spark):
     feed = landed(spark, [row()])
     carried = shuffled(key_repair._records({"date": feed, "card_type": feed}, feed, LOADED_UNTIL))
     assert carried and not any("weather_lat#" in columns for columns in carried)
+
+
+def test_refresh_shuffles_rows_loaded_before_by_digest(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        carried = shuffled(new_records(landed(spark, [row()]), LOADED_UNTIL))
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted("weather_lat#" in columns for columns in carried) == [False, True]
