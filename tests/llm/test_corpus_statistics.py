@@ -6,6 +6,8 @@ import collections
 import random
 import re
 
+import pyarrow as pa
+
 from starmart.llm import collocations, copied_windows, source_divergence
 
 
@@ -82,6 +84,19 @@ def test_collocations_equal_all_phrases(spark):
     assert collocations.find_collocations(docs.limit(0)).count() == 0
 
 
+def test_collocation_index_holds_little_beside_the_text():
+    texts = pa.array([" ".join(f"word{(i * k) % 999}" for i in range(300)) for k in range(1500)])
+    batch = pa.record_batch([pa.array(["en"] * len(texts)), texts], ["lang", "text"])
+    usual, pool = pa.default_memory_pool(), pa.proxy_memory_pool(pa.system_memory_pool())
+    pa.set_memory_pool(pool)
+    try:
+        shards = [s.column("counts")[0].values.to_numpy().sum() for s in collocations._index(iter([batch]))]
+    finally:
+        pa.set_memory_pool(usual)
+    assert sum(shards) == 300 * 1500
+    assert pool.max_memory() < 5 * texts.nbytes
+
+
 def _divergence(rows, top):
     docs_of, count, groups = collections.defaultdict(set), collections.Counter(), set()
     for d, row in enumerate(rows):
